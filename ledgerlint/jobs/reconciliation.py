@@ -292,3 +292,115 @@ def localize_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
         localize("current_period_end").alias("current_period_end_timestamp"),
         localize("canceled_at").alias("canceled_at_timestamp"),
     )
+
+
+# -- DuckDB statements of the results above, used to test them ------------------------------
+
+# Ids present in one export only.
+CHECK_EXISTENCE_SQL = """
+WITH i AS (SELECT DISTINCT user_id AS id FROM internal_subscriptions WHERE user_id IS NOT NULL),
+     b AS (SELECT DISTINCT customer_id AS id FROM billing_subscriptions WHERE customer_id IS NOT NULL)
+SELECT 'missing_from_billing' AS status, id AS user_id FROM i WHERE id NOT IN (SELECT id FROM b)
+UNION ALL
+SELECT 'missing_from_internal', id FROM b WHERE id NOT IN (SELECT id FROM i)
+"""
+
+# Issue counts per start month.
+ISSUES_BY_START_MONTH_SQL = f"""
+WITH si AS ({staging.STAGE_INTERNAL_SQL}), sb AS ({staging.STAGE_BILLING_SQL}),
+m AS (
+  SELECT coalesce(si.user_id, sb.user_id) AS user_id,
+         coalesce(CASE WHEN {staging.SQL_DATE.format(c="si.start_date")} IS NOT NULL THEN substr(si.start_date, 1, 7) END,
+                  strftime(sb.current_period_start_timestamp + INTERVAL 8 HOUR, '%Y-%m')) AS start_month
+  FROM si FULL OUTER JOIN sb ON si.user_id = sb.user_id
+)
+SELECT m.start_month, i.dq_issue, count(*) AS users
+FROM ({issue_table.CATEGORIZE_ISSUES_SQL}) i JOIN m ON i.user_id = m.user_id
+GROUP BY ALL
+"""
+
+# Users on both sides per signed-lag bucket.
+LAG_HISTOGRAM_SQL = f"""
+SELECT CASE WHEN lag_seconds < -86400 THEN '<-86400'
+            WHEN lag_seconds <= -7201 THEN '-86400..-7201'
+            WHEN lag_seconds <= -1 THEN '-7200..-1'
+            WHEN lag_seconds <= 7200 THEN '0..7200'
+            WHEN lag_seconds <= 86400 THEN '7201..86400'
+            ELSE '>86400' END AS bucket,
+       count(*) AS users
+FROM ({reconciliation.RECONCILE_SQL}) r WHERE activation_speed <> '-'
+GROUP BY ALL
+"""
+
+# Every raw internal row with its duplicate flag.
+FLAG_DUPLICATES_SQL = """
+SELECT dw_id, user_id, (user_id IS NOT NULL AND count(*) OVER (PARTITION BY user_id) > 1) AS is_duplicated
+FROM internal_subscriptions
+"""
+
+# The latest raw internal row of each user.
+LATEST_PER_KEY_SQL = f"""
+SELECT user_id, plan, status, start_date, end_date, last_updated FROM ({staging.LATEST_INTERNAL_SQL}) l
+"""
+
+# Billing customer ids labelled Duplicate or Unique.
+KEY_UNIQUENESS_SQL = """
+SELECT customer_id AS user_id, CASE WHEN count(*) > 1 THEN 'Duplicate' ELSE 'Unique' END AS label, count(*) AS rows
+FROM billing_subscriptions GROUP BY customer_id
+"""
+
+# Users with NULL end dates or cancellation times in any raw row.
+NULL_ISSUES_SQL = """
+SELECT DISTINCT user_id, 'null_values_in_internal' AS dq_issue FROM internal_subscriptions WHERE end_date IS NULL
+UNION ALL
+SELECT DISTINCT customer_id, 'null_values_in_billing' FROM billing_subscriptions WHERE canceled_at IS NULL
+"""
+
+# Users whose latest internal plan or status text differs from a billing row, or who lack a side.
+VALUE_DRIFT_SQL = f"""
+WITH p AS (
+  SELECT coalesce(l.user_id, b.customer_id) AS user_id,
+         (l.user_id IS NULL OR b.customer_id IS NULL OR l.plan <> b.plan_name) AS plan_drift,
+         (l.user_id IS NULL OR b.customer_id IS NULL OR l.status <> b.status) AS status_drift
+  FROM ({staging.LATEST_INTERNAL_SQL}) l FULL OUTER JOIN billing_subscriptions b ON l.user_id = b.customer_id
+)
+SELECT DISTINCT user_id, 'plan_values_misaligned' AS dq_issue FROM p WHERE plan_drift
+UNION
+SELECT DISTINCT user_id, 'status_values_misaligned' FROM p WHERE status_drift
+"""
+
+# Differing (internal, billing) raw value pairs, counted over row pairs.
+VOCABULARY_DRIFT_PAIRS_SQL = f"""
+WITH p AS (
+  SELECT l.plan AS ip, b.plan_name AS bp, l.status AS ist, b.status AS bst
+  FROM ({staging.LATEST_INTERNAL_SQL}) l JOIN billing_subscriptions b ON l.user_id = b.customer_id
+)
+SELECT 'plan' AS column_name, ip AS internal_value, bp AS billing_value, count(*) AS pairs
+FROM p WHERE ip IS DISTINCT FROM bp GROUP BY ALL
+UNION ALL
+SELECT 'status', ist, bst, count(*) FROM p WHERE ist IS DISTINCT FROM bst GROUP BY ALL
+"""
+
+# Internal ids with no billing row.
+MISSING_KEYS_SQL = """
+SELECT DISTINCT user_id FROM internal_subscriptions
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT customer_id FROM billing_subscriptions WHERE customer_id IS NOT NULL)
+"""
+
+# One-sided id pairs equal after trimming and upper-casing.
+NEAR_KEY_MATCHES_SQL = f"""
+WITH e AS ({CHECK_EXISTENCE_SQL}),
+n AS (SELECT status, user_id, upper(regexp_replace(user_id, '^\\s+|\\s+$', '', 'g')) AS norm FROM e)
+SELECT i.user_id AS internal_id, b.user_id AS billing_id, i.norm AS normalized_id
+FROM n i JOIN n b ON i.norm = b.norm
+WHERE i.status = 'missing_from_billing' AND b.status = 'missing_from_internal'
+"""
+
+# Every raw billing time read at UTC+8 as a UTC instant.
+LOCALIZE_TIMESTAMPS_SQL = f"""
+SELECT dw_id,
+       {staging.SQL_LOCAL_TO_UTC.format(c="current_period_start")} AS current_period_start_timestamp,
+       {staging.SQL_LOCAL_TO_UTC.format(c="current_period_end")} AS current_period_end_timestamp,
+       {staging.SQL_LOCAL_TO_UTC.format(c="canceled_at")} AS canceled_at_timestamp
+FROM billing_subscriptions
+"""
