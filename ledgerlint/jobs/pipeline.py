@@ -1,0 +1,182 @@
+"""End-to-end and restartable jobs: the full reconciliation run, batch appends and merges,
+and a core rebuild that resumes after a stop.
+
+Every public function taking ``(spark, source_dir)`` returns a DataFrame.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerlint import vocab
+from ledgerlint.operators import align
+from ledgerlint.operators.audit import add_model_audit
+from ledgerlint.plans import batches, issue_table, raw_checks, reconciliation, staging
+from ledgerlint.plans.models import SubscriptionModels
+from ledgerlint.sources.warehouse import Warehouse, input_snapshot_key, workspace_for
+
+
+def append_raw_restart(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    batches_per_commit: int = 366,
+    after_commit: Callable[[list[str]], None] | None = None,
+) -> DataFrame:
+    """Append both raw exports to raw target tables batch by batch (extract date order).
+
+    Resumable: committed batches are skipped on restart, half-written ones rewritten.
+    Returns (table_name, batch_date, rows) for every committed batch.
+    """
+    m = SubscriptionModels(spark, source_dir)
+    wh = Warehouse(spark, workspace_for(spark, source_dir, "raw_batches"))
+    out = None
+    for table, df in ((vocab.INTERNAL, m.raw_internal), (vocab.BILLING, m.raw_billing)):
+        rows = batches.append_batches(
+            df, wh, "raw", table, batches_per_commit=batches_per_commit, after_commit=after_commit
+        ).select(F.lit(table).alias("table_name"), "batch_date", "rows")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def upsert_latest_billing(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    batches_per_merge: int = 366,
+    after_merge: Callable[[list[str]], None] | None = None,
+) -> DataFrame:
+    """Merge raw billing batches, in extract-date order, into the staged billing table.
+
+    Each merge appends the batches' per-customer partial states and records them
+    (a recorded batch is never merged again); the staged table is then published,
+    combined from all partials: newest period per customer wins, row counts add up.
+    """
+    m = SubscriptionModels(spark, source_dir)
+    wh = Warehouse(spark, workspace_for(spark, source_dir, "billing_merge"))
+    todo = batches.pending_batches(m.raw_billing, wh.committed_batches("staging_merge", "billing_partials"))
+    for chunk in batches.chunks(todo, batches_per_merge):
+        merged = batches.merge_billing_batches(m.raw_billing, wh, chunk)
+        if after_merge:
+            after_merge(merged)
+    staged = batches.staged_billing_from_partials(wh, m.plan_mapping, m.status_mapping)
+    wh.replace(add_model_audit(staged, "user_id"), "staging", vocab.BILLING)
+    return wh.read("staging", vocab.BILLING).select(*staging.STAGED_BILLING_COLUMNS)
+
+
+# -- a core rebuild that resumes where it stopped ------------------------------------------------
+
+
+def build_core(
+    models: SubscriptionModels,
+    warehouse: Warehouse,
+    run_key: str,
+    *,
+    after_publish: Callable[[str, str], None] | None = None,
+) -> dict[tuple[str, str], str]:
+    """Publish staging and core tables for one run, skipping tables the run already published.
+
+    Each table is committed whole (a new version) and recorded against the run key;
+    the core table is built from exactly the staging versions of the same run, so
+    downstream readers never mix two runs.
+    """
+    done = warehouse.run_tables(run_key)
+
+    def publish(namespace: str, name: str, build: Callable[[], DataFrame]) -> None:
+        if (namespace, name) in done:
+            return
+        version = warehouse.replace(build(), namespace, name)["version"]
+        warehouse.record_run_table(run_key, namespace, name, version)
+        done[(namespace, name)] = version
+        if after_publish:
+            after_publish(namespace, name)
+
+    publish("staging", vocab.INTERNAL, lambda: add_model_audit(models.staged_internal(True), "user_id"))
+    publish("staging", vocab.BILLING, lambda: add_model_audit(models.staged_billing(True), "user_id"))
+
+    def core() -> DataFrame:
+        si = warehouse.read_version("staging", vocab.INTERNAL, done[("staging", vocab.INTERNAL)])
+        sb = warehouse.read_version("staging", vocab.BILLING, done[("staging", vocab.BILLING)])
+        rec = reconciliation.reconcile(
+            si.select(*staging.STAGED_INTERNAL_COLUMNS), sb.select(*staging.STAGED_BILLING_COLUMNS), models.mode
+        )
+        return add_model_audit(reconciliation.fill_absent(rec), "user_id", snapshot=True)
+
+    publish("core", "cleaned_subscriptions", core)
+    return done
+
+
+def reconcile_incremental_restart(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    after_publish: Callable[[str, str], None] | None = None,
+) -> DataFrame:
+    """Rebuild staging and core for the current inputs, resuming a stopped run of them."""
+    models = SubscriptionModels(spark, source_dir)
+    wh = Warehouse(spark, workspace_for(spark, source_dir, "core_rebuild"))
+    run_key = input_snapshot_key(models.raw_internal, models.raw_billing)
+    done = build_core(models, wh, run_key, after_publish=after_publish)
+    core = wh.read_version("core", "cleaned_subscriptions", done[("core", "cleaned_subscriptions")])
+    return core.select(
+        "user_id",
+        "mismatched_status",
+        "activation_speed",
+        "activation_timeliness",
+        "missing_in_internal",
+        "missing_in_billing",
+    )
+
+
+# -- the whole chain ------------------------------------------------------------------------------
+
+
+def run_subscription_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seeds, raw checks, staging, reconciliation checks, core tables and issue summary, in order.
+
+    Every output is replaced in full, so a rerun after a stop never duplicates.
+    Checks report (their results are published) and never stop the run. Returns
+    the issue summary in report order.
+    """
+    models = SubscriptionModels(spark, source_dir)
+    wh = Warehouse(spark, workspace_for(spark, source_dir, "pipeline"))
+
+    # Seeds: validated (a repeated key is rejected) and published as tables.
+    wh.replace(models.plan_mapping, "mapping", vocab.PLAN_MAPPING)
+    wh.replace(models.status_mapping, "mapping", vocab.STATUS_MAPPING)
+    wh.replace(models.catalogue, "mapping", vocab.ISSUE_CATALOGUE)
+
+    # Raw-layer checks.
+    wh.replace(raw_checks.run_raw_checks(models.raw_internal, models.raw_billing), "audit", "raw_checks")
+
+    # Staging.
+    wh.replace(add_model_audit(models.staged_internal(True), "user_id"), "staging", vocab.INTERNAL)
+    wh.replace(add_model_audit(models.staged_billing(True), "user_id"), "staging", vocab.BILLING)
+    si = wh.read("staging", vocab.INTERNAL)
+    sb = wh.read("staging", vocab.BILLING)
+
+    # Reconciliation checks over the staged tables.
+    wh.replace(
+        align.check_existence(
+            si, sb, "user_id", "user_id", missing_from_right="missing_from_billing", missing_from_left="missing_from_internal"
+        ),
+        "audit",
+        "existence_check",
+    )
+    rec = reconciliation.reconcile(
+        si.select(*staging.STAGED_INTERNAL_COLUMNS), sb.select(*staging.STAGED_BILLING_COLUMNS), models.mode
+    )
+    wh.replace(reconciliation.check_status_agreement(rec), "audit", "status_check")
+    wh.replace(reconciliation.check_timing(rec), "audit", "timing_check")
+
+    # Core tables.
+    wh.replace(add_model_audit(reconciliation.fill_absent(rec), "user_id", snapshot=True), "core", "cleaned_subscriptions")
+    core = wh.read("core", "cleaned_subscriptions").select(*reconciliation.RECONCILED_COLUMNS)
+    issues = issue_table.categorize_issues(
+        core, models.raw_internal, models.raw_billing, wh.read("mapping", vocab.ISSUE_CATALOGUE), models.mode
+    )
+    wh.replace(issues, "core", "user_dq_issues_categorization")
+    return issue_table.issue_summary(wh.read("core", "user_dq_issues_categorization"))

@@ -6,9 +6,10 @@ one-row record appended to the table's commit log. Readers take the newest
 committed version, so they never see a half-written table, a restart simply
 writes a new version, and two runs' outputs never mix.
 
-Batch appends that must survive restarts use dynamic partition overwrite: each
-batch owns a partition folder, rewriting a half-written batch replaces it, and a
-ledger of committed batches lets a restart skip them.
+Batch appends that must survive restarts are append-only: each commit writes a
+new folder, and a ledger maps every committed batch to the commit holding it.
+Readers take only ledger-listed batches, so a half-written commit is invisible,
+committed data is never rewritten, and a restart skips recorded batches.
 """
 
 from __future__ import annotations
@@ -21,8 +22,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# Version of the folder layout below the shared root; a layout change gets a new
+# folder instead of misreading an old one.
+LAYOUT = "ledgerlint-layout-2"
+
 _COMMITS = "_commits"
 _LEDGER = "_ledger"
+_RUNS = "_runs"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,7 +46,7 @@ def shared_root(spark: SparkSession) -> str:
 def workspace_for(spark: SparkSession, source_dir: str, job: str = "ledgerlint") -> str:
     """A folder of its own for one job over one set of input tables."""
     digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/{job}/{digest}"
+    return f"{shared_root(spark)}/{LAYOUT}/{job}/{digest}"
 
 
 def _new_version() -> str:
@@ -107,7 +113,7 @@ class Warehouse:
     # -- batch appends ---------------------------------------------------------------
 
     def committed_batches(self, namespace: str, name: str) -> DataFrame | None:
-        """The ledger of committed batches (batch, rows, committed_at), or None if empty."""
+        """The ledger of committed batches (batch key, commit, rows, ...), or None if empty."""
         try:
             return self.spark.read.parquet(f"{self.location(namespace, name)}/{_LEDGER}")
         except Exception as exc:
@@ -115,23 +121,69 @@ class Warehouse:
                 return None
             raise
 
-    def write_batches(self, df: DataFrame, namespace: str, name: str, batch_col: str) -> None:
-        """Write the batches present in ``df`` into their own partitions, replacing only those.
+    def append_commit(self, df: DataFrame, namespace: str, name: str, commit: str | None = None) -> str:
+        """Append rows as one new commit folder of a table; returns the commit id.
 
-        Rewriting a batch replaces whatever a stopped run left of it, so a batch is
-        never stored twice; partitions of other batches are untouched.
+        Nothing becomes visible to ``read_committed`` until the commit's batches are
+        recorded in the ledger, so a stopped write leaves no trace for readers, and
+        committed data is never rewritten.
         """
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(batch_col)
-            .parquet(f"{self.location(namespace, name)}/data")
-        )
+        commit = commit or _new_version()
+        df.write.mode("errorifexists").parquet(f"{self.location(namespace, name)}/data/commit={commit}")
+        return commit
 
     def record_batches(self, ledger_rows: DataFrame, namespace: str, name: str) -> None:
-        """Append committed batches to the ledger, after their data is written."""
+        """Append committed batches (with the ``commit`` holding each) to the ledger, after their data."""
         ledger_rows.coalesce(1).write.mode("append").parquet(f"{self.location(namespace, name)}/{_LEDGER}")
 
-    def read_batches(self, namespace: str, name: str) -> DataFrame:
-        """All committed batch data of an appended table."""
-        return self.spark.read.parquet(f"{self.location(namespace, name)}/data")
+    def read_committed(self, namespace: str, name: str, batch_col: str, ledger_of: str | None = None) -> DataFrame:
+        """Rows of every committed batch, each batch from the first commit that recorded it.
+
+        ``ledger_of`` names the table whose ledger lists the batches (default: this one).
+        The ledger holds one row per batch, so the semi join broadcasts it.
+        """
+        ledger = self.committed_batches(namespace, ledger_of or name)
+        data = self.spark.read.parquet(f"{self.location(namespace, name)}/data")
+        if ledger is None:
+            return data.where(F.lit(False)).drop("commit")
+        first = ledger.groupBy(batch_col).agg(F.min("commit").alias("commit"))
+        return data.join(first, [batch_col, "commit"], "left_semi").drop("commit")
+
+    # -- runs: a set of tables published together ---------------------------------------
+
+    def read_version(self, namespace: str, name: str, version: str) -> DataFrame:
+        """One committed version of a table."""
+        return self.spark.read.parquet(f"{self.location(namespace, name)}/v={version}")
+
+    def record_run_table(self, run_key: str, namespace: str, name: str, version: str) -> None:
+        """Note that a run has published a table version (appended after the table's commit)."""
+        row = self.spark.createDataFrame(
+            [(run_key, namespace, name, version)], "run_key string, namespace string, name string, version string"
+        )
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/{_RUNS}")
+
+    def run_tables(self, run_key: str) -> dict[tuple[str, str], str]:
+        """Table versions a run has already published: {(namespace, name): version}."""
+        try:
+            runs = self.spark.read.parquet(f"{self.root}/{_RUNS}")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return {}
+            raise
+        rows = runs.where(F.col("run_key") == F.lit(run_key)).groupBy("namespace", "name").agg(
+            F.max("version").alias("version")
+        )
+        return {(r["namespace"], r["name"]): r["version"] for r in rows.collect()}
+
+
+def input_snapshot_key(*dfs: DataFrame) -> str:
+    """A key naming the exact input files (path, size, modification time) of file-based DataFrames.
+
+    Two runs over unchanged inputs get the same key, so a restarted run can find
+    what it already published; any rewritten input file changes the key.
+    """
+    parts = []
+    for df in dfs:
+        meta = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        parts += sorted(f"{r[0]}|{r[1]}|{r[2]}" for r in meta.collect())
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()
