@@ -180,3 +180,20 @@ def run_subscription_reconciliation(spark: SparkSession, source_dir: str) -> Dat
     )
     wh.replace(issues, "core", "user_dq_issues_categorization")
     return issue_table.issue_summary(wh.read("core", "user_dq_issues_categorization"))
+
+
+# -- DuckDB statements of the results above, used to test them ------------------------------
+
+# Rows per extract-date batch of each raw export.
+APPEND_RAW_RESTART_SQL = """
+SELECT 'internal_subscriptions' AS table_name, substr(dw_extract_timestamp_myt, 1, 10) AS batch_date, count(*) AS rows
+FROM internal_subscriptions GROUP BY ALL
+UNION ALL
+SELECT 'billing_subscriptions', substr(dw_extract_timestamp_myt, 1, 10), count(*) FROM billing_subscriptions GROUP BY ALL
+"""
+
+# The core reconciliation columns a resumed rebuild must reproduce.
+RECONCILE_INCREMENTAL_RESTART_SQL = f"""
+SELECT user_id, mismatched_status, activation_speed, activation_timeliness, missing_in_internal, missing_in_billing
+FROM ({reconciliation.RECONCILE_SQL}) r
+"""

@@ -14,7 +14,7 @@ from ledgerlint import vocab
 from ledgerlint.functions.timestamps import localize, parse_date, utc_to_local
 from ledgerlint.operators import align, dedupe, issues, timing
 from ledgerlint.operators.audit import add_model_audit
-from ledgerlint.plans import issue_table, reconciliation, staging
+from ledgerlint.plans import issue_table, reconciliation, snapshots, staging
 from ledgerlint.plans.models import SubscriptionModels
 from ledgerlint.plans.staging import CORRECTED, REFERENCE
 from ledgerlint.sources.warehouse import Warehouse, workspace_for
@@ -404,3 +404,15 @@ SELECT dw_id,
        {staging.SQL_LOCAL_TO_UTC.format(c="canceled_at")} AS canceled_at_timestamp
 FROM billing_subscriptions
 """
+
+
+def issue_snapshot_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users per issue as of every extract day, published partitioned by snapshot date."""
+    m = SubscriptionModels(spark, source_dir)
+    codes = sorted(r["dq_issue"] for r in m.catalogue.select("dq_issue").collect())
+    history = snapshots.issue_history(m.raw_internal, m.raw_billing, m.plan_mapping, m.status_mapping, codes)
+    wh = _warehouse(spark, source_dir)
+    wh.replace(history.hint("rebalance", snapshots.DAY), "history", "issue_snapshots", partition_by=[snapshots.DAY])
+    return wh.read("history", "issue_snapshots").select(
+        F.col(snapshots.DAY).cast("string").alias(snapshots.DAY), "dq_issue", "users"
+    )

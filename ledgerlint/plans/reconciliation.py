@@ -80,6 +80,12 @@ def reconcile(staged_internal: DataFrame, staged_billing: DataFrame, mode: str =
         j = align_one_to_many(i, b, "i_user_id", "b_user_id")
         day_offset = 0
 
+    return reconciled_from_aligned(j, day_offset)
+
+
+def reconciled_from_aligned(j: DataFrame, day_offset: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Reconciled columns from aligned rows holding ``i_*`` (staged internal) and ``b_*``
+    (staged billing) columns, NULL on the absent side; ``keep`` columns are carried along."""
     # An ended subscription counts as activated at local midnight of its start date.
     activated = F.when(
         F.col("i_end_date") != F.lit(vocab.OPEN_END_DATE), local_midnight_utc(F.col("i_start_date"))
@@ -113,9 +119,10 @@ def reconcile(staged_internal: DataFrame, staged_billing: DataFrame, mode: str =
         F.col("b_current_period_start_timestamp").alias("billing_current_period_start_timestamp"),
         F.col("b_current_period_end_timestamp").alias("billing_current_period_end_timestamp"),
         F.col("b_canceled_at_timestamp").alias("billing_canceled_at_timestamp"),
+        *keep,
     )
     out = out.withColumn("activation_timeliness", activation_timeliness(F.col("activation_speed"), F.col("lag_seconds")))
-    return out.select(*RECONCILED_COLUMNS, *DETAIL_COLUMNS)
+    return out.select(*RECONCILED_COLUMNS, *DETAIL_COLUMNS, *keep)
 
 
 def fill_absent(reconciled: DataFrame) -> DataFrame:
