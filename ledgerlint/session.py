@@ -30,18 +30,24 @@ def build_session(
 ) -> SparkSession:
     """A session with the recommended settings.
 
-    ``spark.checkpoint.dir`` is kept when the environment already names one;
-    only when it is unset (a laptop or a test) does this choose a fresh local folder.
+    ``spark.checkpoint.dir`` is kept when the environment already names one. It is
+    a static setting, so only when it is unset (a laptop, a test) is the session
+    started again with a fresh local folder.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
-    for k, v in conf.items():
-        builder = builder.config(k, v)
-    spark = builder.getOrCreate()
-    spark.sparkContext.setLogLevel("ERROR")
+
+    def start(settings: dict[str, str]) -> SparkSession:
+        builder = SparkSession.builder.master(master).appName(app_name)
+        for k, v in settings.items():
+            builder = builder.config(k, v)
+        return builder.getOrCreate()
+
+    spark = start(conf)
     if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerlint-"))
+        spark.stop()
+        spark = start({**conf, "spark.checkpoint.dir": tempfile.mkdtemp(prefix="ledgerlint-")})
+    spark.sparkContext.setLogLevel("ERROR")
     spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
     return spark
