@@ -25,14 +25,16 @@ def append_raw_restart(
     *,
     batches_per_commit: int = 366,
     after_commit: Callable[[list[str]], None] | None = None,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Append both raw exports to raw target tables batch by batch (extract date order).
 
-    Resumable: committed batches are skipped on restart, half-written ones rewritten.
-    Returns (table_name, batch_date, rows) for every committed batch.
+    Resumable: committed batches are skipped on restart, and anything a stopped
+    run wrote without recording it stays invisible. Returns (table_name,
+    batch_date, rows) for every committed batch.
     """
     m = SubscriptionModels(spark, source_dir)
-    wh = Warehouse(spark, workspace_for(spark, source_dir, "raw_batches"))
+    wh = Warehouse(spark, workspace or workspace_for(spark, source_dir, "raw_batches"))
     out = None
     for table, df in ((vocab.INTERNAL, m.raw_internal), (vocab.BILLING, m.raw_billing)):
         rows = batches.append_batches(
@@ -48,6 +50,7 @@ def upsert_latest_billing(
     *,
     batches_per_merge: int = 366,
     after_merge: Callable[[list[str]], None] | None = None,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Merge raw billing batches, in extract-date order, into the staged billing table.
 
@@ -56,7 +59,7 @@ def upsert_latest_billing(
     combined from all partials: newest period per customer wins, row counts add up.
     """
     m = SubscriptionModels(spark, source_dir)
-    wh = Warehouse(spark, workspace_for(spark, source_dir, "billing_merge"))
+    wh = Warehouse(spark, workspace or workspace_for(spark, source_dir, "billing_merge"))
     todo = batches.pending_batches(m.raw_billing, wh.committed_batches("staging_merge", "billing_partials"))
     for chunk in batches.chunks(todo, batches_per_merge):
         merged = batches.merge_billing_batches(m.raw_billing, wh, chunk)
@@ -114,10 +117,11 @@ def reconcile_incremental_restart(
     source_dir: str,
     *,
     after_publish: Callable[[str, str], None] | None = None,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Rebuild staging and core for the current inputs, resuming a stopped run of them."""
     models = SubscriptionModels(spark, source_dir)
-    wh = Warehouse(spark, workspace_for(spark, source_dir, "core_rebuild"))
+    wh = Warehouse(spark, workspace or workspace_for(spark, source_dir, "core_rebuild"))
     run_key = input_snapshot_key(models.raw_internal, models.raw_billing)
     done = build_core(models, wh, run_key, after_publish=after_publish)
     core = wh.read_version("core", "cleaned_subscriptions", done[("core", "cleaned_subscriptions")])
