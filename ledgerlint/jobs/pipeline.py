@@ -66,8 +66,8 @@ def upsert_latest_billing(
         if after_merge:
             after_merge(merged)
     staged = batches.staged_billing_from_partials(wh, m.plan_mapping, m.status_mapping)
-    wh.replace(add_model_audit(staged, "user_id"), "staging", vocab.BILLING)
-    return wh.read("staging", vocab.BILLING).select(*staging.STAGED_BILLING_COLUMNS)
+    v = wh.replace(add_model_audit(staged, "user_id"), "staging", vocab.BILLING)
+    return wh.read_version("staging", vocab.BILLING, v["version"]).select(*staging.STAGED_BILLING_COLUMNS)
 
 
 # -- a core rebuild that resumes where it stopped ------------------------------------------------
@@ -149,18 +149,18 @@ def run_subscription_reconciliation(spark: SparkSession, source_dir: str) -> Dat
     wh = Warehouse(spark, workspace_for(spark, source_dir, "pipeline"))
 
     # Seeds: validated (a repeated key is rejected) and published as tables.
-    wh.replace(models.plan_mapping, "mapping", vocab.PLAN_MAPPING)
-    wh.replace(models.status_mapping, "mapping", vocab.STATUS_MAPPING)
-    wh.replace(models.catalogue, "mapping", vocab.ISSUE_CATALOGUE)
+    wh.replace(models.plan_mapping.coalesce(1), "mapping", vocab.PLAN_MAPPING)
+    wh.replace(models.status_mapping.coalesce(1), "mapping", vocab.STATUS_MAPPING)
+    vc = wh.replace(models.catalogue.coalesce(1), "mapping", vocab.ISSUE_CATALOGUE)["version"]
 
     # Raw-layer checks.
     wh.replace(raw_checks.run_raw_checks(models.raw_internal, models.raw_billing), "audit", "raw_checks")
 
     # Staging.
-    wh.replace(add_model_audit(models.staged_internal(True), "user_id"), "staging", vocab.INTERNAL)
-    wh.replace(add_model_audit(models.staged_billing(True), "user_id"), "staging", vocab.BILLING)
-    si = wh.read("staging", vocab.INTERNAL)
-    sb = wh.read("staging", vocab.BILLING)
+    vi = wh.replace(add_model_audit(models.staged_internal(True), "user_id"), "staging", vocab.INTERNAL)["version"]
+    vb = wh.replace(add_model_audit(models.staged_billing(True), "user_id"), "staging", vocab.BILLING)["version"]
+    si = wh.read_version("staging", vocab.INTERNAL, vi)
+    sb = wh.read_version("staging", vocab.BILLING, vb)
 
     # Reconciliation checks over the staged tables.
     wh.replace(
@@ -177,13 +177,12 @@ def run_subscription_reconciliation(spark: SparkSession, source_dir: str) -> Dat
     wh.replace(reconciliation.check_timing(rec), "audit", "timing_check")
 
     # Core tables.
-    wh.replace(add_model_audit(reconciliation.fill_absent(rec), "user_id", snapshot=True), "core", "cleaned_subscriptions")
-    core = wh.read("core", "cleaned_subscriptions").select(*reconciliation.RECONCILED_COLUMNS)
-    issues = issue_table.categorize_issues(
-        core, models.raw_internal, models.raw_billing, wh.read("mapping", vocab.ISSUE_CATALOGUE), models.mode
-    )
-    wh.replace(issues, "core", "user_dq_issues_categorization")
-    return issue_table.issue_summary(wh.read("core", "user_dq_issues_categorization"))
+    vr = wh.replace(add_model_audit(reconciliation.fill_absent(rec), "user_id", snapshot=True), "core", "cleaned_subscriptions")
+    core = wh.read_version("core", "cleaned_subscriptions", vr["version"]).select(*reconciliation.RECONCILED_COLUMNS)
+    catalogue = F.broadcast(wh.read_version("mapping", vocab.ISSUE_CATALOGUE, vc))
+    issues = issue_table.categorize_issues(core, models.raw_internal, models.raw_billing, catalogue, models.mode)
+    vi = wh.replace(issues, "core", "user_dq_issues_categorization")["version"]
+    return issue_table.issue_summary(wh.read_version("core", "user_dq_issues_categorization", vi))
 
 
 # -- DuckDB statements of the results above, used to test them ------------------------------

@@ -106,8 +106,8 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
                 F.lit(t).alias("table_name"), "dw_id", F.col("__reasons").alias("reasons")
             )
         )
-    wh.replace(_union(quarantined), "quarantine", "invalid_rows")
-    return wh.read("quarantine", "invalid_rows").select("table_name", "dw_id", "reasons")
+    v = wh.replace(_union(quarantined), "quarantine", "invalid_rows")
+    return wh.read_version("quarantine", "invalid_rows", v["version"]).select("table_name", "dw_id", "reasons")
 
 
 def timestamp_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ workspace under the shared folder, and return the committed table read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,16 +42,16 @@ def stage_internal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged internal export: one row per user with mapped status and UTC update time."""
     models = SubscriptionModels(spark, source_dir)
     wh = _warehouse(spark, source_dir)
-    wh.replace(add_model_audit(models.staged_internal(keep_source_write_time=True), "user_id"), "staging", vocab.INTERNAL)
-    return wh.read("staging", vocab.INTERNAL).select(*staging.STAGED_INTERNAL_COLUMNS)
+    v = wh.replace(add_model_audit(models.staged_internal(keep_source_write_time=True), "user_id"), "staging", vocab.INTERNAL)
+    return wh.read_version("staging", vocab.INTERNAL, v["version"]).select(*staging.STAGED_INTERNAL_COLUMNS)
 
 
 def stage_billing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged billing export: one row per customer, its latest period."""
     models = SubscriptionModels(spark, source_dir)
     wh = _warehouse(spark, source_dir)
-    wh.replace(add_model_audit(models.staged_billing(keep_source_write_time=True), "user_id"), "staging", vocab.BILLING)
-    return wh.read("staging", vocab.BILLING).select(*staging.STAGED_BILLING_COLUMNS)
+    v = wh.replace(add_model_audit(models.staged_billing(keep_source_write_time=True), "user_id"), "staging", vocab.BILLING)
+    return wh.read_version("staging", vocab.BILLING, v["version"]).select(*staging.STAGED_BILLING_COLUMNS)
 
 
 def stage_billing_reference(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,8 +72,8 @@ def reconcile_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per user (NULL-id rows alone) reconciling the two staged sources."""
     models = SubscriptionModels(spark, source_dir)
     wh = _warehouse(spark, source_dir)
-    publish_core(models, wh)
-    return wh.read("core", "cleaned_subscriptions").select(*reconciliation.RECONCILED_COLUMNS)
+    v = publish_core(models, wh)
+    return wh.read_version("core", "cleaned_subscriptions", v["version"]).select(*reconciliation.RECONCILED_COLUMNS)
 
 
 def reconcile_subscriptions_reference(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -116,8 +117,8 @@ def categorize_issues(spark: SparkSession, source_dir: str) -> DataFrame:
     """The graded issue table, published to the core layer in full."""
     models = SubscriptionModels(spark, source_dir)
     wh = _warehouse(spark, source_dir)
-    wh.replace(models.issues, "core", "user_dq_issues_categorization")
-    return wh.read("core", "user_dq_issues_categorization").select(*issue_table.ISSUE_COLUMNS)
+    v = wh.replace(models.issues, "core", "user_dq_issues_categorization")
+    return wh.read_version("core", "user_dq_issues_categorization", v["version"]).select(*issue_table.ISSUE_COLUMNS)
 
 
 def categorize_issues_reference(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -411,8 +412,7 @@ def issue_snapshot_history(spark: SparkSession, source_dir: str) -> DataFrame:
     m = SubscriptionModels(spark, source_dir)
     codes = sorted(r["dq_issue"] for r in m.catalogue.select("dq_issue").collect())
     history = snapshots.issue_history(m.raw_internal, m.raw_billing, m.plan_mapping, m.status_mapping, codes)
-    wh = _warehouse(spark, source_dir)
-    wh.replace(history.hint("rebalance", snapshots.DAY), "history", "issue_snapshots", partition_by=[snapshots.DAY])
-    return wh.read("history", "issue_snapshots").select(
-        F.col(snapshots.DAY).cast("string").alias(snapshots.DAY), "dq_issue", "users"
-    )
+    # Kept while it is written, so the answer is not read back from one folder per day.
+    history = history.persist(StorageLevel.MEMORY_AND_DISK)
+    _warehouse(spark, source_dir).replace(history, "history", "issue_snapshots", partition_by=[snapshots.DAY])
+    return history

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlint import vocab
-from ledgerlint.plans import issue_table, reconciliation, staging
+from ledgerlint.plans import issue_table, reconciliation, staging, user_state
 from ledgerlint.plans.staging import CORRECTED
 from ledgerlint.sources.tables import checked_lookup, read_table
 
@@ -66,9 +66,21 @@ class SubscriptionModels:
         fn = staging.stage_billing_for(self.mode)
         return fn(self.raw_billing, self.plan_mapping, self.status_mapping, keep_source_write_time=keep_source_write_time)
 
+    @cached_property
+    def state(self) -> DataFrame:
+        """Per-user state of both exports: one aggregation over their union."""
+        return user_state.user_state(self.raw_internal, self.raw_billing)
+
     @cached_property
     def reconciled_detail(self) -> DataFrame:
-        """Reconciled rows with the detail columns (dates and instants) beside them."""
+        """Reconciled rows with the detail columns (dates and instants) beside them.
+
+        In corrected mode each side holds one row per user, so the reconciliation is
+        read straight off the per-user state (one shuffle, no join). Reference mode
+        keeps every billing row and pairs the staged sources.
+        """
+        if self.mode == CORRECTED:
+            return user_state.reconciled_from_state(self.state, self.plan_mapping, self.status_mapping)
         return reconciliation.reconcile(self.staged_internal(), self.staged_billing(), self.mode)
 
     @cached_property
@@ -77,6 +89,9 @@ class SubscriptionModels:
 
     @cached_property
     def issues(self) -> DataFrame:
+        """The graded issue table; in corrected mode from the per-user state."""
+        if self.mode == CORRECTED:
+            return user_state.issues_from_state(self.state, self.plan_mapping, self.status_mapping, self.catalogue)
         return issue_table.categorize_issues(
             self.reconciled, self.raw_internal, self.raw_billing, self.catalogue, self.mode
         )

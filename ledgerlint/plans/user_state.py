@@ -180,6 +180,15 @@ def issue_codes(
     return rec.select(*ENTITY, *keep, codes.alias("issues"))
 
 
+def reconciled_from_state(state: DataFrame, plan_mapping: DataFrame, status_mapping: DataFrame) -> DataFrame:
+    """The corrected reconciliation (reconciled and detail columns) from entity states.
+
+    A state row already pairs both sides of a user, so no join is needed.
+    """
+    aligned = aligned_from_state(state, plan_mapping, status_mapping)
+    return reconciliation.reconciled_from_aligned(aligned, vocab.LOCAL_OFFSET_HOURS)
+
+
 def issues_from_state(
     state: DataFrame, plan_mapping: DataFrame, status_mapping: DataFrame, catalogue: DataFrame
 ) -> DataFrame:

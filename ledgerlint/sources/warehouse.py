@@ -75,8 +75,13 @@ class Warehouse:
         version = _new_version()
         obs = Observation(f"rows_{name}_{version[-8:]}")
         started = dt.datetime.now(dt.timezone.utc)
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         parts = list(partition_by)
+        if parts:
+            # Each task writes whole partitions; an explicit count keeps the writers
+            # parallel (adaptive coalescing would leave one task writing every folder).
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            df = df.repartition(n, *parts)
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(f"{loc}/v={version}")

@@ -10,14 +10,32 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_reconciliation_has_one_full_join_and_broadcast_lookups(spark, small_dir):
+def _final_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+def test_corrected_reconciliation_is_one_aggregation(spark, small_dir):
     m = SubscriptionModels(spark, small_dir)
-    plan = _plan(m.reconciled)
-    assert plan.count("FullOuter") == 1
-    assert "BroadcastHashJoin" in plan
+    plan = _final_plan(m.reconciled)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert "BroadcastHashJoin" in plan  # the lookups
+    assert plan.count("Exchange hashpartitioning") == 1  # the per-user state
     assert "Window" not in plan  # per-key choices are aggregates, not windows
 
 
+def test_issue_table_shuffles_little(spark, small_dir):
+    # The per-user state, the distinct (user, issue) pairs and the de-duplicated catalogue.
+    plan = _final_plan(SubscriptionModels(spark, small_dir).issues)
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "SortMergeJoin" not in plan
+
+
+def test_reference_reconciliation_pairs_staged_sources(spark, small_dir):
+    plan = _final_plan(SubscriptionModels(spark, small_dir, "reference").reconciled)
+    assert "LeftOuter" in plan and "LeftAnti" in plan and "FullOuter" not in plan
+
+
 def test_no_python_in_the_core_plans(spark, small_dir):
     m = SubscriptionModels(spark, small_dir)
     for df in (m.reconciled, m.issues):
