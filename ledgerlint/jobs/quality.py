@@ -10,6 +10,7 @@ import datetime as dt
 import uuid
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,7 +100,8 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, workspace_for(spark, source_dir))
     quarantined = []
     for t, df in raw.items():
-        with_reasons = df.withColumn("__reasons", raw_checks.invalid_reasons(df, t))
+        # Both outputs come from one evaluation of the reasons.
+        with_reasons = df.withColumn("__reasons", raw_checks.invalid_reasons(df, t)).persist(StorageLevel.MEMORY_AND_DISK)
         wh.replace(with_reasons.where(F.size("__reasons") == 0).drop("__reasons"), "clean", t)
         quarantined.append(
             with_reasons.where(F.size("__reasons") > 0).select(
@@ -158,7 +160,7 @@ def dedupe_reingested_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     out = []
     for t, df in raw.items():
         business = list(vocab.INTERNAL_COLUMNS if t == vocab.INTERNAL else vocab.BILLING_COLUMNS)
-        kept = dedupe_content(df, business, keep_order)
+        kept = dedupe_content(df, business, keep_order).persist(StorageLevel.MEMORY_AND_DISK)
         wh.replace(kept.select(*df.columns), "raw_deduped", t)
         out.append(kept.select(F.lit(t).alias("table_name"), "dw_id", "copies"))
     return _union(out)

@@ -89,12 +89,15 @@ def categorize_issues(
 def issue_summary(issues: DataFrame) -> DataFrame:
     """Users per issue with priority and risk level, in report order.
 
-    Order: category ascending, users descending, issue code ascending.
+    Order: category ascending, users descending, issue code ascending. The summary
+    has one row per catalogued issue, so it is sorted in a single partition rather
+    than range-partitioned (which would cost a sampling pass).
     """
     return (
         issues.groupBy("category", "dq_issue", "dq_issue_risk_level")
         .agg(F.count(F.lit(1)).alias("users"))
-        .orderBy(F.col("category").asc(), F.col("users").desc(), F.col("dq_issue").asc())
+        .repartition(1)
+        .sortWithinPartitions(F.col("category").asc(), F.col("users").desc(), F.col("dq_issue").asc())
     )
 
 

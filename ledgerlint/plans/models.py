@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlint import vocab
 from ledgerlint.plans import issue_table, reconciliation, staging, user_state
 from ledgerlint.plans.staging import CORRECTED
-from ledgerlint.sources.tables import checked_lookup, read_table
+from ledgerlint.sources.tables import checked_lookups, read_table
 
 
 class SubscriptionModels:
@@ -37,23 +37,29 @@ class SubscriptionModels:
         return read_table(self.spark, self.source_dir, vocab.BILLING)
 
     @cached_property
+    def _lookups(self) -> dict[str, DataFrame]:
+        """The three lookups, validated together in one small job."""
+        plans = read_table(self.spark, self.source_dir, vocab.PLAN_MAPPING).select("billing_plan", "internal_plan")
+        statuses = read_table(self.spark, self.source_dir, vocab.STATUS_MAPPING).select("original_status", "mapped_status")
+        catalogue = (
+            read_table(self.spark, self.source_dir, vocab.ISSUE_CATALOGUE)
+            .select("category", "dq_issue", "dq_issue_risk_level")
+            .distinct()
+        )
+        checked = checked_lookups([(plans, "billing_plan"), (statuses, "original_status"), (catalogue, "dq_issue")])
+        return dict(zip(("plans", "statuses", "catalogue"), checked))
+
+    @property
     def plan_mapping(self) -> DataFrame:
-        df = read_table(self.spark, self.source_dir, vocab.PLAN_MAPPING).select("billing_plan", "internal_plan")
-        return checked_lookup(df, "billing_plan")
+        return self._lookups["plans"]
 
-    @cached_property
+    @property
     def status_mapping(self) -> DataFrame:
-        df = read_table(self.spark, self.source_dir, vocab.STATUS_MAPPING).select("original_status", "mapped_status")
-        return checked_lookup(df, "original_status")
+        return self._lookups["statuses"]
 
-    @cached_property
+    @property
     def catalogue(self) -> DataFrame:
-        df = (
-            read_table(self.spark, self.source_dir, vocab.ISSUE_CATALOGUE)
-            .select("category", "dq_issue", "dq_issue_risk_level")
-            .distinct()
-        )
-        return checked_lookup(df, "dq_issue")
+        return self._lookups["catalogue"]
 
     # -- models ------------------------------------------------------------------------
 

@@ -192,7 +192,14 @@ def reconciled_from_state(state: DataFrame, plan_mapping: DataFrame, status_mapp
 def issues_from_state(
     state: DataFrame, plan_mapping: DataFrame, status_mapping: DataFrame, catalogue: DataFrame
 ) -> DataFrame:
-    """The graded issue table from entity states: one row per (user, issue)."""
+    """The graded issue table from entity states: one row per (user, issue).
+
+    A user with an id is one entity, so its (user, issue) pairs are already
+    unique; only the NULL-id user, one entity per side, needs de-duplicating, and
+    that touches a handful of rows rather than shuffling the whole table.
+    """
     codes = issue_codes(state, plan_mapping, status_mapping)
-    exploded = codes.select("user_id", F.explode("issues").alias("dq_issue")).distinct()
-    return issue_table.attach_severity(exploded, catalogue).select(*issue_table.ISSUE_COLUMNS)
+    exploded = codes.select("user_id", F.explode("issues").alias("dq_issue"))
+    keyed = exploded.where(F.col("user_id").isNotNull())
+    unkeyed = exploded.where(F.col("user_id").isNull()).distinct()
+    return issue_table.attach_severity(keyed.unionByName(unkeyed), catalogue).select(*issue_table.ISSUE_COLUMNS)

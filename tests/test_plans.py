@@ -10,6 +10,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _shuffles(plan: str) -> int:
+    """Hash exchanges that run (an exchange reused by another branch runs once)."""
+    return sum(1 for line in plan.splitlines() if "Exchange hashpartitioning" in line and "ReusedExchange" not in line)
+
+
 def _final_plan(df) -> str:
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
@@ -20,14 +25,15 @@ def test_corrected_reconciliation_is_one_aggregation(spark, small_dir):
     plan = _final_plan(m.reconciled)
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
     assert "BroadcastHashJoin" in plan  # the lookups
-    assert plan.count("Exchange hashpartitioning") == 1  # the per-user state
+    assert _shuffles(plan) == 1  # the per-user state
     assert "Window" not in plan  # per-key choices are aggregates, not windows
 
 
 def test_issue_table_shuffles_little(spark, small_dir):
-    # The per-user state, the distinct (user, issue) pairs and the de-duplicated catalogue.
+    # The per-user state once; the rest only moves the NULL-id user's few rows and
+    # the de-duplicated catalogue.
     plan = _final_plan(SubscriptionModels(spark, small_dir).issues)
-    assert plan.count("Exchange hashpartitioning") == 3
+    assert _shuffles(plan) == 3
     assert "SortMergeJoin" not in plan
 
 
