@@ -8,7 +8,7 @@ workspace under the shared folder, and return the committed table read back.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlint import vocab
@@ -416,3 +416,56 @@ def issue_snapshot_history(spark: SparkSession, source_dir: str) -> DataFrame:
     history = history.persist(StorageLevel.MEMORY_AND_DISK)
     _warehouse(spark, source_dir).replace(history, "history", "issue_snapshots", partition_by=[snapshots.DAY])
     return history
+
+
+def class_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users per final reconciliation class, with their percentage of all reconciled rows."""
+    classes = reconciliation.classify_users(SubscriptionModels(spark, source_dir).reconciled)
+    per = classes.groupBy("result").agg(F.count(F.lit(1)).alias("users"))
+    with_total = per.withColumn("__all", F.sum("users").over(Window.partitionBy()))
+    return with_total.select("result", "users", issue_table.percent_half_up("users", "__all", 5).alias("pct"))
+
+
+def drift_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per reconciled plan (NULL a group): users, and users whose raw plan or status text drifts."""
+    m = SubscriptionModels(spark, source_dir)
+    drift = (
+        m.issues.where(F.col("dq_issue").isin(vocab.PLAN_VALUES_MISALIGNED, vocab.STATUS_VALUES_MISALIGNED))
+        .groupBy(F.col("user_id").alias("__uid"))
+        .agg(
+            F.max(F.col("dq_issue") == F.lit(vocab.PLAN_VALUES_MISALIGNED)).alias("__plan"),
+            F.max(F.col("dq_issue") == F.lit(vocab.STATUS_VALUES_MISALIGNED)).alias("__status"),
+        )
+    )
+    rec = m.reconciled.where(F.col("user_id").isNotNull())
+    joined = rec.join(drift, rec["user_id"] == drift["__uid"], "left")
+    return joined.groupBy("plan").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.coalesce("__plan", F.lit(False))).alias("plan_drift_users"),
+        F.count_if(F.coalesce("__status", F.lit(False))).alias("status_drift_users"),
+    )
+
+
+# Users per final class with their share.
+CLASS_SUMMARY_SQL = f"""
+WITH g AS (SELECT result, count(*) AS users FROM ({reconciliation.CLASSIFY_USERS_SQL}) c GROUP BY result)
+SELECT result, users,
+       CAST(((users * 20000 + sum(users) OVER ()) // (2 * sum(users) OVER ())) / 100.0 AS DECIMAL(5,2)) AS pct
+FROM g
+"""
+
+# Users per plan, and those whose raw plan or status text drifts.
+DRIFT_BY_PLAN_SQL = f"""
+WITH r AS (SELECT * FROM ({reconciliation.RECONCILE_SQL}) x WHERE user_id IS NOT NULL),
+d AS (
+  SELECT user_id,
+         bool_or(dq_issue = 'plan_values_misaligned') AS pd,
+         bool_or(dq_issue = 'status_values_misaligned') AS sd
+  FROM ({issue_table.CATEGORIZE_ISSUES_SQL}) i
+  WHERE dq_issue IN ('plan_values_misaligned', 'status_values_misaligned') GROUP BY user_id
+)
+SELECT r.plan, count(*) AS users,
+       count(*) FILTER (WHERE coalesce(d.pd, false)) AS plan_drift_users,
+       count(*) FILTER (WHERE coalesce(d.sd, false)) AS status_drift_users
+FROM r LEFT JOIN d ON r.user_id = d.user_id GROUP BY r.plan
+"""

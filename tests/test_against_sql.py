@@ -59,6 +59,8 @@ CASES = {
     "append_raw_restart": (pipeline.append_raw_restart, pipeline.APPEND_RAW_RESTART_SQL),
     "upsert_latest_billing": (pipeline.upsert_latest_billing, staging.STAGE_BILLING_SQL),
     "reconcile_incremental_restart": (pipeline.reconcile_incremental_restart, pipeline.RECONCILE_INCREMENTAL_RESTART_SQL),
+    "class_summary": (rec.class_summary, rec.CLASS_SUMMARY_SQL),
+    "drift_by_plan": (rec.drift_by_plan, rec.DRIFT_BY_PLAN_SQL),
 }
 
 ORDERED = {
