@@ -7,6 +7,7 @@ Arrow batches. Only file keys and counts ever reach the driver.
 
 from __future__ import annotations
 
+import os
 import posixpath
 from collections.abc import Iterator
 
@@ -31,12 +32,28 @@ def csv_sheet_name(file_name: str) -> str:
     return posixpath.splitext(posixpath.basename(file_name))[0]
 
 
+def _workers_can_import_package(spark) -> None:
+    """Let local Python workers import this package from where the driver found it.
+
+    Workers get ``SparkContext.environment`` with every Python function; adding the
+    package's parent folder to their ``PYTHONPATH`` covers drivers that put the
+    package on ``sys.path`` by hand. On a cluster, install the package on the
+    executors (or ship it with ``--py-files``); the extra path is then unused.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def spread_files(files: DataFrame, key: str = "file_id") -> DataFrame:
     """One file per task: hash-repartition by file key into as many partitions as files.
 
     An explicit partition count is kept by adaptive execution, which would
     otherwise merge these few, small-looking rows into one task.
     """
+    _workers_can_import_package(files.sparkSession)
     n = files.select(key).count()
     return files.repartition(max(n, 1), key)
 
