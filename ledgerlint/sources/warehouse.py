@@ -35,11 +35,12 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Written tables and streaming checkpoints live beneath it, so they survive the
-    loss of any executor.
+    loss of any executor. The setting cannot change on a running session, so when
+    it is unset the session's warehouse folder (also named by the cluster) is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/ledgerlint-shared"
     return root.rstrip("/")
 
 
