@@ -55,7 +55,7 @@ def stage_billing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_billing_reference(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staged billing export keeping every raw row, as the original pipeline does."""
+    """Staged billing export keeping every raw row, under the legacy rules."""
     return SubscriptionModels(spark, source_dir, REFERENCE).staged_billing()
 
 
@@ -77,7 +77,7 @@ def reconcile_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconcile_subscriptions_reference(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The reconciliation as the original pipeline computes it (a multiset)."""
+    """The reconciliation under the legacy rules (a multiset)."""
     return SubscriptionModels(spark, source_dir, REFERENCE).reconciled
 
 

@@ -5,8 +5,8 @@ the reconciliation; ``status_mismatch`` when the mapped statuses disagree;
 ``timestamp_difference`` for a late activation; NULL end dates and cancellation
 times in any raw row; and drift between the raw plan and status text of a user's
 latest internal row and any of its billing rows. Reference mode inverts the status
-rule and flags every row that is not both same-day and reasonable, as the
-original pipeline did.
+rule and flags every row that is not both same-day and reasonable (the legacy
+rules).
 """
 
 from __future__ import annotations
@@ -205,7 +205,7 @@ CATEGORIZE_ISSUES_SQL = _CATEGORIZE_ISSUES_SQL.format(
     status_rule="mismatched_status <> '-'",
     timing_rule="activation_timeliness = 'late_activation'",
 )
-# DuckDB SQL: the issue table with the original pipeline's rules.
+# DuckDB SQL: the issue table with the legacy rules.
 CATEGORIZE_ISSUES_REFERENCE_SQL = _CATEGORIZE_ISSUES_SQL.format(
     reconcile=RECONCILE_REFERENCE_SQL,
     latest=LATEST_INTERNAL_REFERENCE_SQL,

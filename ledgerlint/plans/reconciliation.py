@@ -215,7 +215,7 @@ FROM l
 RECONCILE_SQL = _RECONCILE_SQL.format(
     internal=STAGE_INTERNAL_SQL, billing=STAGE_BILLING_SQL, start_midnight=SQL_DATE.format(c="start_date"), day_offset=8
 )
-# DuckDB SQL: the reconciliation as the original pipeline computes it (every billing
+# DuckDB SQL: the reconciliation under the legacy rules (every billing
 # row kept, a NULL update time ranked first, same day judged on UTC dates).
 RECONCILE_REFERENCE_SQL = _RECONCILE_SQL.format(
     internal=STAGE_INTERNAL_REFERENCE_SQL,
@@ -249,7 +249,7 @@ SELECT user_id, activation_speed, activation_timeliness, lag_seconds
 FROM ({RECONCILE_SQL}) r WHERE activation_timeliness = 'late_activation'
 """
 
-# DuckDB SQL: the original pipeline's timing check over its reconciliation.
+# DuckDB SQL: the legacy timing check over the legacy reconciliation.
 CHECK_TIMING_REFERENCE_SQL = f"""
 SELECT user_id, activation_speed, activation_timeliness
 FROM ({RECONCILE_REFERENCE_SQL}) r

@@ -2,7 +2,7 @@
 
 ``mode="corrected"`` (the default) keeps one row per key on both sides and ranks a
 NULL update time last. ``mode="reference"`` keeps every billing row and ranks a
-NULL update time first, reproducing the original pipeline's published figures.
+NULL update time first: the legacy rules, kept so legacy figures can be reproduced.
 """
 
 from __future__ import annotations
@@ -170,7 +170,7 @@ WHERE rn = 1
 
 # DuckDB SQL: the latest raw internal row per user (corrected order, NULL update time last).
 LATEST_INTERNAL_SQL = _LATEST_INTERNAL_SQL.format(nulls="LAST")
-# The same with a NULL update time ranked first, as the original pipeline sorts.
+# The same with a NULL update time ranked first, as the legacy rules sort.
 LATEST_INTERNAL_REFERENCE_SQL = _LATEST_INTERNAL_SQL.format(nulls="FIRST")
 
 _STAGE_INTERNAL_SQL = """
