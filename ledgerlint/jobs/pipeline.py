@@ -139,7 +139,7 @@ def reconcile_incremental_restart(
 
 
 def run_subscription_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Seeds, raw checks, staging, reconciliation checks, core tables and issue summary, in order.
+    """Seeds, raw checks, staging, reconciliation checks, core tables and issue summary, in dependency order.
 
     Every output is replaced in full, so a rerun after a stop never duplicates.
     Checks report (their results are published) and never stop the run. Returns
@@ -148,38 +148,49 @@ def run_subscription_reconciliation(spark: SparkSession, source_dir: str) -> Dat
     models = SubscriptionModels(spark, source_dir)
     wh = Warehouse(spark, workspace_for(spark, source_dir, "pipeline"))
 
-    # Seeds: validated (a repeated key is rejected) and published as tables.
-    wh.replace(models.plan_mapping.coalesce(1), "mapping", vocab.PLAN_MAPPING)
-    wh.replace(models.status_mapping.coalesce(1), "mapping", vocab.STATUS_MAPPING)
-    vc = wh.replace(models.catalogue.coalesce(1), "mapping", vocab.ISSUE_CATALOGUE)["version"]
-
-    # Raw-layer checks.
-    wh.replace(raw_checks.run_raw_checks(models.raw_internal, models.raw_billing), "audit", "raw_checks")
-
-    # Staging.
-    vi = wh.replace(add_model_audit(models.staged_internal(True), "user_id"), "staging", vocab.INTERNAL)["version"]
-    vb = wh.replace(add_model_audit(models.staged_billing(True), "user_id"), "staging", vocab.BILLING)["version"]
-    si = wh.read_version("staging", vocab.INTERNAL, vi)
-    sb = wh.read_version("staging", vocab.BILLING, vb)
-
-    # Reconciliation checks over the staged tables.
-    wh.replace(
-        align.check_existence(
-            si, sb, "user_id", "user_id", missing_from_right="missing_from_billing", missing_from_left="missing_from_internal"
-        ),
-        "audit",
-        "existence_check",
+    # Seeds (validated: a repeated key is rejected), raw checks and staging do not
+    # depend on one another, so they are published together.
+    _, _, cat, _, si, sb = wh.replace_all(
+        [
+            (models.plan_mapping.coalesce(1), "mapping", vocab.PLAN_MAPPING),
+            (models.status_mapping.coalesce(1), "mapping", vocab.STATUS_MAPPING),
+            (models.catalogue.coalesce(1), "mapping", vocab.ISSUE_CATALOGUE),
+            (raw_checks.run_raw_checks(models.raw_internal, models.raw_billing), "audit", "raw_checks"),
+            (add_model_audit(models.staged_internal(True), "user_id"), "staging", vocab.INTERNAL),
+            (add_model_audit(models.staged_billing(True), "user_id"), "staging", vocab.BILLING),
+        ]
     )
+    staged_internal = wh.read_version("staging", vocab.INTERNAL, si["version"])
+    staged_billing = wh.read_version("staging", vocab.BILLING, sb["version"])
+
+    # Reconciliation checks and the core table, all over the published staging.
     rec = reconciliation.reconcile(
-        si.select(*staging.STAGED_INTERNAL_COLUMNS), sb.select(*staging.STAGED_BILLING_COLUMNS), models.mode
+        staged_internal.select(*staging.STAGED_INTERNAL_COLUMNS),
+        staged_billing.select(*staging.STAGED_BILLING_COLUMNS),
+        models.mode,
+    )
+    existence = align.check_existence(
+        staged_internal,
+        staged_billing,
+        "user_id",
+        "user_id",
+        missing_from_right="missing_from_billing",
+        missing_from_left="missing_from_internal",
+    )
+    *_, core_version = wh.replace_all(
+        [
+            (existence, "audit", "existence_check"),
+            (reconciliation.check_status_agreement(rec), "audit", "status_check"),
+            (reconciliation.check_timing(rec), "audit", "timing_check"),
+            (add_model_audit(reconciliation.fill_absent(rec), "user_id", snapshot=True), "core", "cleaned_subscriptions"),
+        ]
     )
-    wh.replace(reconciliation.check_status_agreement(rec), "audit", "status_check")
-    wh.replace(reconciliation.check_timing(rec), "audit", "timing_check")
 
-    # Core tables.
-    vr = wh.replace(add_model_audit(reconciliation.fill_absent(rec), "user_id", snapshot=True), "core", "cleaned_subscriptions")
-    core = wh.read_version("core", "cleaned_subscriptions", vr["version"]).select(*reconciliation.RECONCILED_COLUMNS)
-    catalogue = F.broadcast(wh.read_version("mapping", vocab.ISSUE_CATALOGUE, vc))
+    # The issue table over the published core table, then its summary.
+    core = wh.read_version("core", "cleaned_subscriptions", core_version["version"]).select(
+        *reconciliation.RECONCILED_COLUMNS
+    )
+    catalogue = F.broadcast(wh.read_version("mapping", vocab.ISSUE_CATALOGUE, cat["version"]))
     issues = issue_table.categorize_issues(core, models.raw_internal, models.raw_billing, catalogue, models.mode)
     vi = wh.replace(issues, "core", "user_dq_issues_categorization")["version"]
     return issue_table.issue_summary(wh.read_version("core", "user_dq_issues_categorization", vi))

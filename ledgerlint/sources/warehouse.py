@@ -18,6 +18,7 @@ import datetime as dt
 import hashlib
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -95,6 +96,16 @@ class Warehouse:
         commit.coalesce(1).write.mode("append").parquet(f"{loc}/{_COMMITS}")
         return {"version": version, "rows": rows, "seconds": seconds}
 
+    def replace_all(self, tables: list[tuple[DataFrame, str, str]], max_parallel: int = 4) -> list[dict]:
+        """Publish independent tables together: each is its own Spark job, submitted
+        from its own driver thread, so small jobs share the cluster instead of queueing.
+        Returns each table's ``replace`` result, in the given order."""
+        if len(tables) <= 1 or max_parallel <= 1:
+            return [self.replace(df, ns, name) for df, ns, name in tables]
+        with ThreadPoolExecutor(max_workers=min(max_parallel, len(tables))) as pool:
+            futures = [pool.submit(self.replace, df, ns, name) for df, ns, name in tables]
+            return [f.result() for f in futures]
+
     def latest_version(self, namespace: str, name: str) -> str | None:
         loc = self.location(namespace, name)
         try:
