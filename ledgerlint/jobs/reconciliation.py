@@ -15,7 +15,7 @@ from ledgerlint import vocab
 from ledgerlint.functions.timestamps import localize, parse_date, utc_to_local
 from ledgerlint.operators import align, dedupe, issues, timing
 from ledgerlint.operators.audit import add_model_audit
-from ledgerlint.plans import issue_table, reconciliation, snapshots, staging
+from ledgerlint.plans import issue_table, reconciliation, snapshots, staging, user_state
 from ledgerlint.plans.models import SubscriptionModels
 from ledgerlint.plans.staging import CORRECTED, REFERENCE
 from ledgerlint.sources.warehouse import Warehouse, workspace_for
@@ -203,32 +203,25 @@ EXACT_BELOW = 2_000
 
 
 def approx_users_per_issue(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per issue, exact for small issues.
+    """Approximate distinct users per issue, exact for small issues, in one pass.
 
-    Users are counted from the issue rows before the (user, issue) deduplication, so
-    the large distinct shuffle is replaced by HyperLogLog sketches merged map-side.
-    Issues estimated under ``EXACT_BELOW`` users are then counted exactly over their
-    own rows, which are bounded by that estimate.
+    Users are counted from the per-user issue rows with HyperLogLog sketches that
+    merge map-side, so no (user, issue) pairs are shuffled. Those rows hold each
+    user with an id once per issue (only the NULL-id user can repeat), so the same
+    aggregation also yields the exact count; issues under ``EXACT_BELOW`` users
+    report it.
     """
     m = SubscriptionModels(spark, source_dir)
-    raw_issues = (
-        issue_table.reconciliation_issues(m.reconciled)
-        .unionByName(issue_table.raw_null_issues(m.raw_internal, m.raw_billing))
-        .unionByName(issue_table.raw_value_drift(m.raw_internal, m.raw_billing))
-    )
-    graded = raw_issues.join(m.catalogue.select("dq_issue"), "dq_issue", "left_semi")
+    codes = user_state.issue_codes(m.state, m.plan_mapping, m.status_mapping)
+    rows = codes.select("user_id", F.explode("issues").alias("dq_issue"))
+    graded = rows.join(m.catalogue.select("dq_issue"), "dq_issue", "left_semi")
     has_null = F.max(F.col("user_id").isNull().cast("int"))
-    approx = graded.groupBy("dq_issue").agg(
+    per_issue = graded.groupBy("dq_issue").agg(
         (F.approx_count_distinct("user_id", rsd) + has_null).alias("approx"),
+        (F.count_if(F.col("user_id").isNotNull()) + has_null).alias("exact"),
     )
-    small = approx.where(F.col("approx") < EXACT_BELOW).select("dq_issue")
-    exact = (
-        graded.join(small, "dq_issue", "left_semi")
-        .groupBy("dq_issue")
-        .agg((F.count_distinct("user_id") + has_null).alias("exact"))
-    )
-    out = approx.join(exact, "dq_issue", "left")
-    return out.select("dq_issue", F.coalesce("exact", "approx").cast("bigint").alias("approx_users"))
+    chosen = F.when(F.col("approx") < EXACT_BELOW, F.col("exact")).otherwise(F.col("approx"))
+    return per_issue.select("dq_issue", chosen.cast("bigint").alias("approx_users"))
 
 
 # -- raw-row operators exposed as jobs -----------------------------------------------------
