@@ -28,16 +28,6 @@ def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
 # -- staging ---------------------------------------------------------------------------
 
 
-def publish_staging(models: SubscriptionModels, warehouse: Warehouse) -> dict:
-    """Write both staged tables with staging audit columns, each replaced in full."""
-    internal = add_model_audit(models.staged_internal(keep_source_write_time=True), "user_id")
-    billing = add_model_audit(models.staged_billing(keep_source_write_time=True), "user_id")
-    return {
-        "internal_subscriptions": warehouse.replace(internal, "staging", vocab.INTERNAL),
-        "billing_subscriptions": warehouse.replace(billing, "staging", vocab.BILLING),
-    }
-
-
 def stage_internal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged internal export: one row per user with mapped status and UTC update time."""
     models = SubscriptionModels(spark, source_dir)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,10 +10,6 @@ from pyspark.sql import functions as F
 from ledgerlint.functions.timestamps import is_valid_wall_clock, text_date_prefix
 
 
-def _union(dfs: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), dfs)
-
-
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, NULLs, distinct non-NULL values and text length range of every column, in one scan.
 

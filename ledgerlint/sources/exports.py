@@ -173,15 +173,3 @@ def sheet_table(sheet: str, file_format: str, names: dict[str, tuple[str, ...]])
         if any(s.startswith(p) if file_format == "csv" else (p in s) for p in prefixes):
             return table
     return None
-
-
-def sheet_table_col(sheet: F.Column, file_format: F.Column, names: dict[str, tuple[str, ...]]) -> F.Column:
-    """``sheet_table`` as a column expression."""
-    s = F.lower(sheet)
-    expr = None
-    for table, prefixes in names.items():
-        cond = F.lit(False)
-        for p in prefixes:
-            cond = cond | F.when(file_format == "csv", s.startswith(p)).otherwise(s.contains(p))
-        expr = F.when(cond, F.lit(table)) if expr is None else expr.when(cond, F.lit(table))
-    return expr

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint import vocab
 
 # Largest lookup we are willing to broadcast to every executor; beyond it the
 # join stays a shuffle join.
@@ -69,47 +66,3 @@ def checked_lookups(
             raise LookupKeyError(f"lookup key {key!r} is not unique ({s['n']} rows, {s['keys']} keys)")
         out.append(F.broadcast(df) if s["n"] <= max_rows else df)
     return out
-
-
-@dataclass(frozen=True)
-class Lookups:
-    """The three reconciliation lookups, validated."""
-
-    plan_mapping: DataFrame
-    status_mapping: DataFrame
-    catalogue: DataFrame
-
-
-def load_lookups(spark: SparkSession, source_dir: str) -> Lookups:
-    """Load and validate the plan and status mappings and the issue catalogue.
-
-    Catalogue rows repeating a code are copies, so the catalogue is made distinct
-    before its key is checked.
-    """
-    plans = read_table(spark, source_dir, vocab.PLAN_MAPPING).select("billing_plan", "internal_plan")
-    statuses = read_table(spark, source_dir, vocab.STATUS_MAPPING).select("original_status", "mapped_status")
-    catalogue = (
-        read_table(spark, source_dir, vocab.ISSUE_CATALOGUE)
-        .select("category", "dq_issue", "dq_issue_risk_level")
-        .distinct()
-    )
-    return Lookups(
-        plan_mapping=checked_lookup(plans, "billing_plan"),
-        status_mapping=checked_lookup(statuses, "original_status"),
-        catalogue=checked_lookup(catalogue, "dq_issue"),
-    )
-
-
-@dataclass(frozen=True)
-class RawExports:
-    """The two raw exports as loaded into the raw layer."""
-
-    internal: DataFrame
-    billing: DataFrame
-
-
-def load_raw(spark: SparkSession, source_dir: str) -> RawExports:
-    return RawExports(
-        internal=read_table(spark, source_dir, vocab.INTERNAL),
-        billing=read_table(spark, source_dir, vocab.BILLING),
-    )

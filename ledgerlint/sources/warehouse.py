@@ -117,9 +117,6 @@ class Warehouse:
         row = commits.agg(F.max("version").alias("v")).first()
         return row["v"] if row else None
 
-    def exists(self, namespace: str, name: str) -> bool:
-        return self.latest_version(namespace, name) is not None
-
     def read(self, namespace: str, name: str) -> DataFrame:
         """The newest committed version of a table."""
         version = self.latest_version(namespace, name)

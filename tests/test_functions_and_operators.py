@@ -174,3 +174,12 @@ def test_large_lookup_is_not_broadcast(spark):
     df = spark.range(50).selectExpr("cast(id as string) as k")
     assert "ResolvedHint" not in checked_lookup(df, "k", max_rows=10)._jdf.queryExecution().analyzed().toString()
     assert "ResolvedHint" in checked_lookup(df, "k", max_rows=100)._jdf.queryExecution().analyzed().toString()
+
+
+def test_single_checks_return_violations(spark):
+    df = spark.createDataFrame([("a", "x"), ("bb", None), ("ccc", "x"), (None, "y")], "s string, t string")
+    assert [r["s"] for r in checks.check_not_null(df, "t").collect()] == ["bb"]
+    assert {r["s"] for r in checks.check_length_between(df, "s", 1, 2).collect()} == {"ccc"}
+    outside = {(r["t"], r["count"]) for r in checks.check_accepted_values(df, "t", ["x"]).collect()}
+    assert outside == {("y", 1)}
+    assert {(r["t"], r["count"]) for r in checks.check_unique(df, "t").collect()} == {("x", 2)}
