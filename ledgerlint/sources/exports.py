@@ -167,9 +167,13 @@ def export_rows(files: DataFrame, tables: dict[str, tuple[str, ...]]) -> DataFra
 
 
 def sheet_table(sheet: str, file_format: str, names: dict[str, tuple[str, ...]]) -> str | None:
-    """The raw table a sheet (or CSV file) belongs to, by its name; None for other sheets."""
+    """The raw table a sheet (or CSV file) belongs to, by its name; None for other sheets.
+
+    A fragment matches a workbook sheet whose name contains it, or a CSV file whose
+    name starts with it; the empty fragment matches everything.
+    """
     s = sheet.lower()
     for table, prefixes in names.items():
-        if any(s.startswith(p) if file_format == "csv" else (p in s) for p in prefixes):
-            return table
+        if any(s.startswith(p.lower()) if file_format == "csv" else (p.lower() in s) for p in prefixes):
+            return table or sheet
     return None

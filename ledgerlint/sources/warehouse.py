@@ -106,6 +106,16 @@ class Warehouse:
             futures = [pool.submit(self.replace, df, ns, name) for df, ns, name in tables]
             return [f.result() for f in futures]
 
+    def materialize(self, df: DataFrame, namespace: str, name: str, kind: str = "table") -> DataFrame:
+        """Store a model as a published table, or register it as a session view
+        ``namespace__name``; returns what readers will see."""
+        if kind == "view":
+            df.createOrReplaceTempView(f"{namespace}__{name}")
+            return df
+        if kind != "table":
+            raise ValueError(f"kind must be 'table' or 'view', not {kind!r}")
+        return self.read_version(namespace, name, self.replace(df, namespace, name)["version"])
+
     def latest_version(self, namespace: str, name: str) -> str | None:
         loc = self.location(namespace, name)
         try:

@@ -193,3 +193,54 @@ def test_sheet_rows_match_cells(spark):
     counts = Counter((r["file_id"], r["sheet_name"]) for r in cells.collect() if r["row_number"] > 1)
     assert counts[(2, "billing_subscriptions_2")] == 12  # two records of six fields each
     assert counts[(1, "notes")] == 2
+
+
+def test_read_workbooks_from_a_folder(spark, workspace):
+    import os
+
+    from ledgerlint.sources.files import MissingSheetError, read_workbooks
+
+    folder = os.path.join(workspace, "books")
+    os.makedirs(folder)
+    first = make_workbook({"internal_subscriptions": INTERNAL_SHEET, "notes": NOTES_SHEET})
+    second = make_workbook({"internal_subscriptions": [["user_id", "extra col"], ["U9", "x"]]})
+    for name, content in (("a.xlsx", first), ("b.xlsx", second)):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(content)
+    sheets = read_workbooks(spark, folder, ["internal_subscriptions"])
+    df = sheets["internal_subscriptions"]
+    assert set(df.columns) == {"user_id", "plan", "status", "start_date", "end_date", "last_updated", "extra_col"}
+    assert df.count() == 4
+    assert {r["user_id"] for r in df.collect()} == {"U1001", "007", "U1003", "U9"}
+    with pytest.raises(MissingSheetError):
+        read_workbooks(spark, folder, ["billing_subscriptions"])
+    # Reading every sheet includes the notes sheet, whose two headers collide.
+    with pytest.raises(Exception, match="collide"):
+        read_workbooks(spark, folder)
+
+
+def test_read_csv_inferred_and_raw_text(spark, workspace):
+    import os
+
+    from ledgerlint.sources.files import as_raw_text, read_csv_inferred
+
+    folder = os.path.join(workspace, "csv")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "t.csv"), "w") as fh:
+        # Made-up rows: a leading-zero id, NA and empty cells, a quoted comma.
+        fh.write('id,amount,flag,day,note\n007,1.5,true,2024-03-01,"a, b"\n008,NA,false,,plain\n')
+    df = read_csv_inferred(spark, folder)
+    types = dict(df.dtypes)
+    assert types == {"id": "bigint", "amount": "double", "flag": "boolean", "day": "date", "note": "string"}
+    rows = df.orderBy("id").collect()
+    assert rows[0]["id"] == 7 and rows[1]["amount"] is None and rows[1]["day"] is None
+    raw = as_raw_text(spark.createDataFrame([(float("nan"), 1), (2.5, None)], "x double, y int"))
+    assert [tuple(r) for r in raw.collect()] == [(None, "1"), ("2.5", None)]
+
+
+def test_materialize_table_and_view(spark, workspace):
+    df = spark.createDataFrame([(1, "a")], "k int, v string")
+    wh = Warehouse(spark, workspace)
+    assert [tuple(r) for r in wh.materialize(df, "core", "t").collect()] == [(1, "a")]
+    wh.materialize(df, "core", "t", kind="view")
+    assert spark.sql("SELECT v FROM core__t").first()[0] == "a"
