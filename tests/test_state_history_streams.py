@@ -94,3 +94,33 @@ def test_streamed_issue_table_retracts_and_converges(spark, small_dir, workspace
         spark, internal, billing_dir, m.plan_mapping, m.status_mapping, m.catalogue, f"{workspace}/s"
     )
     assert Counter(tuple(r) for r in final.collect()) == Counter(tuple(r) for r in m.issues.collect())
+
+
+def test_change_log_snapshots_keep_the_newest_rows(spark, workspace):
+    from ledgerlint.streaming import upserts
+
+    log = f"{workspace}/log"
+    batches = [
+        [("a", 1), ("b", 1)],
+        [("a", 2)],
+        [("c", 3), ("b", 3)],
+        [("a", 4)],
+    ]
+    for i, rows in enumerate(batches):
+        upserts.write_changes(spark.createDataFrame(rows, "k string, v int"), log, i)
+        if i == 1:
+            upserts.compact(spark, log, ["k"], 1)
+    upserts.write_changes(spark.createDataFrame([("a", 4)], "k string, v int"), log, 3)  # a replayed batch
+    got = {r["k"]: r["v"] for r in upserts.current_rows(spark, log, ["k"]).collect()}
+    assert got == {"a": 4, "b": 3, "c": 3}
+    as_of_one = {r["k"]: r["v"] for r in upserts.current_rows(spark, log, ["k"], upto=1).collect()}
+    assert as_of_one == {"a": 2, "b": 1}
+    assert upserts.snapshot_batch(spark, log) == 1
+
+
+def test_streams_compact_and_stay_correct(spark, small_dir, workspace):
+    m = SubscriptionModels(spark, small_dir)
+    landing = _land(m.raw_internal, f"{workspace}/landing/internal", files=4)
+    out = subscriptions.stage_internal_stream(spark, landing, m.status_mapping, f"{workspace}/stream", compact_every=2)
+    want = staging.stage_internal(m.raw_internal, m.status_mapping)
+    assert Counter(tuple(r) for r in out.collect()) == Counter(tuple(r) for r in want.collect())
