@@ -17,7 +17,6 @@ from ledgerlint.operators.align import align_one_to_many, align_sources, prefixe
 from ledgerlint.operators.timing import activation_lag, activation_speed, activation_timeliness
 from ledgerlint.plans.staging import (
     CORRECTED,
-    REFERENCE,
     SQL_DATE,
     STAGE_BILLING_REFERENCE_SQL,
     STAGE_BILLING_SQL,

@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerlint.functions.names import NameCollisionError, sanitized_names
 from ledgerlint.sources import delimited, workbooks
