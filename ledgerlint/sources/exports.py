@@ -46,15 +46,19 @@ def _workers_can_import_package(spark) -> None:
         env["PYTHONPATH"] = os.pathsep.join([root, *paths])
 
 
-def spread_files(files: DataFrame, key: str = "file_id") -> DataFrame:
-    """One file per task: hash-repartition by file key into as many partitions as files.
+def spread_files(files: DataFrame, key: str = "file_id", tasks_per_core: int = 4) -> DataFrame:
+    """Spread files over tasks by a hash of the file key: one file per task while
+    there are fewer files than ``tasks_per_core`` times the cluster's cores, a few
+    files per task beyond that (so a huge folder does not become as many tiny tasks).
 
     An explicit partition count is kept by adaptive execution, which would
-    otherwise merge these few, small-looking rows into one task.
+    otherwise merge these few, small-looking rows (the bytes are one column) into one task.
     """
-    _workers_can_import_package(files.sparkSession)
+    spark = files.sparkSession
+    _workers_can_import_package(spark)
     n = files.select(key).count()
-    return files.repartition(max(n, 1), key)
+    cap = max(spark.sparkContext.defaultParallelism * tasks_per_core, 1)
+    return files.repartition(max(min(n, cap), 1), key)
 
 
 def _file_cells(file_id: int, file_name: str, fmt: str, content: bytes) -> Iterator[tuple]:
