@@ -1,0 +1,55 @@
+"""Joins that stay balanced when a few keys hold a large share of the rows.
+
+A key is *hot* when it holds more than ``threshold`` rows. The hot keys are found
+from a map-side-combined count per key; when they are few enough to broadcast
+(checked, at most ``max_hot`` keys), rows of hot keys are joined against a
+broadcast of just those keys' partners, so they never shuffle, and only the
+remaining rows take the shuffle join. With no hot keys the plain join runs; with
+too many, the plain join runs and adaptive execution splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows per key beyond which a key's rows would dominate a shuffle partition.
+HOT_KEY_ROWS = 1_000_000
+# Most hot keys whose partner rows are broadcast.
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(df: DataFrame, key: str, threshold: int = HOT_KEY_ROWS, max_hot: int = MAX_HOT_KEYS) -> DataFrame | None:
+    """The non-NULL keys holding more than ``threshold`` rows, if there are 1 to ``max_hot`` of them."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__hot")).agg(F.count(F.lit(1)).alias("__n"))
+    hot = counts.where(F.col("__n") > F.lit(threshold)).select("__hot")
+    found = hot.limit(max_hot + 1).count()
+    if found == 0 or found > max_hot:
+        return None
+    return F.broadcast(hot)
+
+
+def left_join_split(
+    many: DataFrame,
+    one: DataFrame,
+    many_key: str,
+    one_key: str,
+    *,
+    threshold: int = HOT_KEY_ROWS,
+    max_hot: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """``many LEFT JOIN one`` on equal keys, where ``one`` holds at most one row per key.
+
+    Rows of hot keys of ``many`` join a broadcast of the (at most ``max_hot``) rows
+    of ``one`` for those keys; all other rows take the shuffle join.
+    """
+    cond = many[many_key] == one[one_key]
+    hot = hot_keys(many, many_key, threshold, max_hot)
+    if hot is None:
+        return many.join(one, cond, "left")
+    hot_many = many.join(hot, many[many_key] == hot["__hot"], "left_semi")
+    cold_many = many.join(hot, many[many_key] == hot["__hot"], "left_anti")
+    hot_one = F.broadcast(one.join(hot, one[one_key] == hot["__hot"], "left_semi"))
+    hot_part = hot_many.join(hot_one, hot_many[many_key] == hot_one[one_key], "left")
+    cold_part = cold_many.join(one, cold_many[many_key] == one[one_key], "left")
+    return hot_part.unionByName(cold_part)
