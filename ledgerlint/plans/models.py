@@ -95,9 +95,8 @@ class SubscriptionModels:
 
     @cached_property
     def issues(self) -> DataFrame:
-        """The graded issue table; in corrected mode from the per-user state."""
+        """The graded issue table, from one per-user aggregation in either mode."""
         if self.mode == CORRECTED:
             return user_state.issues_from_state(self.state, self.plan_mapping, self.status_mapping, self.catalogue)
-        return issue_table.categorize_issues(
-            self.reconciled, self.raw_internal, self.raw_billing, self.catalogue, self.mode
-        )
+        legacy = user_state.legacy_state(self.raw_internal, self.raw_billing, self.status_mapping)
+        return user_state.legacy_issues_from_state(legacy, self.status_mapping, self.catalogue)

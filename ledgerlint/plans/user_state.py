@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlint import vocab
-from ledgerlint.functions.timestamps import localize
+from ledgerlint.functions.timestamps import local_midnight_utc, localize
 from ledgerlint.operators.lookups import map_vocabulary
 from ledgerlint.plans import issue_table, reconciliation
 from ledgerlint.plans.staging import BILLING_ORDER, INTERNAL_ORDER
@@ -203,3 +203,127 @@ def issues_from_state(
     keyed = exploded.where(F.col("user_id").isNotNull())
     unkeyed = exploded.where(F.col("user_id").isNull()).distinct()
     return issue_table.attach_severity(keyed.unionByName(unkeyed), catalogue).select(*issue_table.ISSUE_COLUMNS)
+
+
+# -- the legacy rules from per-user state ---------------------------------------------------------
+
+
+def legacy_state(raw_internal: DataFrame, raw_billing: DataFrame, status_mapping: DataFrame) -> DataFrame:
+    """Per-user state for the legacy rules, where every billing row is its own pair.
+
+    Beyond the corrected state it keeps, for the billing side, the set of mapped
+    statuses (bounded by the mapping), whether any status is unmapped, and the
+    earliest and latest period start (any unknown flagged); the internal latest
+    row ranks a NULL update time first.
+    """
+    b = map_vocabulary(raw_billing, "status", status_mapping, "original_status", "mapped_status", out_col="__mapped")
+    paid = localize("current_period_start")
+    internal = raw_internal.select(
+        F.col("user_id"),
+        F.when(F.col("user_id").isNull(), F.lit("internal")).alias("null_side"),
+        F.lit(1).cast("bigint").alias("i_rows"),
+        F.struct(F.col("last_updated").isNull().alias("lead_null"), *[F.col(c) for c in INTERNAL_ORDER]).alias("i_best"),
+        F.col("end_date").isNull().alias("i_null_end"),
+        *[_none(t).alias(n) for n, t in _LEGACY_BILLING_TYPES],
+    )
+    billing = b.select(
+        F.col("customer_id").alias("user_id"),
+        F.when(F.col("customer_id").isNull(), F.lit("billing")).alias("null_side"),
+        _none("bigint").alias("i_rows"),
+        _none("struct<lead_null:boolean," + _I_BEST[len("struct<"):]).alias("i_best"),
+        _none("boolean").alias("i_null_end"),
+        F.lit(1).cast("bigint").alias("b_rows"),
+        F.col("canceled_at").isNull().alias("b_null_cancel"),
+        F.col("plan_name").alias("b_plan_lo"),
+        F.col("plan_name").alias("b_plan_hi"),
+        F.col("status").alias("b_status_lo"),
+        F.col("status").alias("b_status_hi"),
+        F.col("__mapped").alias("b_mapped"),
+        F.col("__mapped").isNull().alias("b_unmapped"),
+        paid.alias("b_paid_lo"),
+        paid.alias("b_paid_hi"),
+        paid.isNull().alias("b_paid_unknown"),
+    )
+    return internal.unionByName(billing).groupBy(*ENTITY).agg(
+        F.sum("i_rows").alias("i_rows"),
+        F.max("i_best").alias("i_best"),
+        F.max("i_null_end").alias("i_null_end"),
+        F.sum("b_rows").alias("b_rows"),
+        F.max("b_null_cancel").alias("b_null_cancel"),
+        F.min("b_plan_lo").alias("b_plan_lo"),
+        F.max("b_plan_hi").alias("b_plan_hi"),
+        F.min("b_status_lo").alias("b_status_lo"),
+        F.max("b_status_hi").alias("b_status_hi"),
+        F.collect_set("b_mapped").alias("b_mapped"),
+        F.max("b_unmapped").alias("b_unmapped"),
+        F.min("b_paid_lo").alias("b_paid_lo"),
+        F.max("b_paid_hi").alias("b_paid_hi"),
+        F.max("b_paid_unknown").alias("b_paid_unknown"),
+    )
+
+
+_LEGACY_BILLING_TYPES = (
+    ("b_rows", "bigint"),
+    ("b_null_cancel", "boolean"),
+    ("b_plan_lo", "string"),
+    ("b_plan_hi", "string"),
+    ("b_status_lo", "string"),
+    ("b_status_hi", "string"),
+    ("b_mapped", "string"),
+    ("b_unmapped", "boolean"),
+    ("b_paid_lo", "timestamp_ntz"),
+    ("b_paid_hi", "timestamp_ntz"),
+    ("b_paid_unknown", "boolean"),
+)
+
+
+def legacy_issues_from_state(state: DataFrame, status_mapping: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The issue table under the legacy rules, from ``legacy_state``.
+
+    A user fires an issue when any of its pairs (internal latest row with each
+    billing row) does: the status rule fires when some pair does not disagree, the
+    timing rule when some pair is not same-UTC-day within the tolerance.
+    """
+    i_here = F.coalesce(F.col("i_rows"), F.lit(0)) > 0
+    b_here = F.coalesce(F.col("b_rows"), F.lit(0)) > 0
+    keyed = F.col("user_id").isNotNull()
+    s = state.withColumn("__i_raw", F.when(i_here, F.col("i_best.status")))
+    s = map_vocabulary(s, "__i_raw", status_mapping, "original_status", "mapped_status", out_col="__i_mapped")
+    ended = F.coalesce(F.col("i_best.end_date"), F.lit(vocab.OPEN_END_DATE)) != F.lit(vocab.OPEN_END_DATE)
+    activated = F.when(ended, local_midnight_utc(F.col("i_best.start_date"))).otherwise(localize(F.col("i_best.last_updated")))
+    s = s.withColumn("__act", F.when(i_here, activated))
+    both = i_here & b_here
+    act, lo, hi = F.col("__act"), F.col("b_paid_lo"), F.col("b_paid_hi")
+    every_pair_on_time = (
+        act.isNotNull()
+        & ~F.coalesce(F.col("b_paid_unknown"), F.lit(True))
+        & (hi <= act)
+        & (lo >= F.timestamp_add("SECOND", F.lit(-vocab.TOLERANCE_SECONDS), act))
+        & (F.to_date(lo) == F.to_date(act))
+        & (F.to_date(hi) == F.to_date(act))
+    )
+    some_pair_agrees = (
+        F.col("__i_mapped").isNull()
+        | F.coalesce(F.col("b_unmapped"), F.lit(False))
+        | F.array_contains(F.col("b_mapped"), F.col("__i_mapped"))
+    )
+    rules = [
+        (vocab.MISSING_IN_BILLING, keyed & i_here & ~b_here),
+        (vocab.MISSING_IN_INTERNAL, keyed & b_here & ~i_here),
+        (vocab.STATUS_MISMATCH, ~both | some_pair_agrees),
+        (vocab.TIMESTAMP_DIFFERENCE, ~both | ~every_pair_on_time),
+        (vocab.DUPLICATE_IN_BILLING, keyed & (F.coalesce(F.col("b_rows"), F.lit(0)) > 1)),
+        (vocab.DUPLICATE_IN_INTERNAL, keyed & (F.coalesce(F.col("i_rows"), F.lit(0)) > 1)),
+        (vocab.NULL_VALUES_IN_INTERNAL, F.coalesce(F.col("i_null_end"), F.lit(False))),
+        (vocab.NULL_VALUES_IN_BILLING, F.coalesce(F.col("b_null_cancel"), F.lit(False))),
+    ]
+    for code, lo_c, hi_c, latest in (
+        (vocab.PLAN_VALUES_MISALIGNED, "b_plan_lo", "b_plan_hi", "i_best.plan"),
+        (vocab.STATUS_VALUES_MISALIGNED, "b_status_lo", "b_status_hi", "i_best.status"),
+    ):
+        v, mn, mx = F.col(latest), F.col(lo_c), F.col(hi_c)
+        rules.append((code, ~both | (v.isNotNull() & mn.isNotNull() & ~((mn == v) & (mx == v)))))
+    codes = F.array_compact(F.array(*[F.when(p, F.lit(c)) for c, p in rules]))
+    rows = s.select("user_id", F.explode(codes).alias("dq_issue"))
+    unique = rows.where(F.col("user_id").isNotNull()).unionByName(rows.where(F.col("user_id").isNull()).distinct())
+    return issue_table.attach_severity(unique, catalogue).select(*issue_table.ISSUE_COLUMNS)

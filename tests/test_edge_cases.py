@@ -176,3 +176,18 @@ def test_tolerance_is_inclusive(spark, inputs):
     assert rows["E04"]["lag_seconds"] == -1800
     assert rows["E10"]["lag_seconds"] == 0 and rows["E10"]["missing_in_billing"]
     assert rows["E11"]["missing_in_internal"] and not rows["E11"]["missing_in_billing"]
+
+
+@pytest.mark.parametrize("mode", ["corrected", "reference"])
+def test_state_paths_agree_on_edge_users(spark, inputs, mode):
+    from ledgerlint.plans import user_state
+
+    rec = _reconciled(inputs, mode)
+    joined = issue_table.categorize_issues(rec, inputs["internal"], inputs["billing"], inputs["catalogue"], mode)
+    if mode == "corrected":
+        state = user_state.user_state(inputs["internal"], inputs["billing"])
+        from_state = user_state.issues_from_state(state, inputs["plans"], inputs["statuses"], inputs["catalogue"])
+    else:
+        state = user_state.legacy_state(inputs["internal"], inputs["billing"], inputs["statuses"])
+        from_state = user_state.legacy_issues_from_state(state, inputs["statuses"], inputs["catalogue"])
+    assert sorted(tuple(r) for r in from_state.collect()) == sorted(tuple(r) for r in joined.collect())

@@ -120,3 +120,16 @@ def test_cohort_counts_through_user_state(spark):
     state = user_state.user_state(internal, billing)
     counts = Counter(r["dq_issue"] for r in user_state.issues_from_state(state, plans, statuses, catalogue).collect())
     assert dict(counts) == {**PUBLISHED, "status_mismatch": 40, "timestamp_difference": 65}
+
+
+def test_legacy_cohort_counts_through_user_state(spark):
+    from ledgerlint.plans import user_state
+
+    internal_rows, billing_rows = cohort_rows()
+    internal = spark.createDataFrame(internal_rows, INTERNAL)
+    billing = spark.createDataFrame(billing_rows, BILLING)
+    statuses = F.broadcast(spark.createDataFrame(STATUS_MAPPING, "original_status string, mapped_status string"))
+    catalogue = F.broadcast(spark.createDataFrame(CATALOGUE, "category string, dq_issue string, dq_issue_risk_level string"))
+    state = user_state.legacy_state(internal, billing, statuses)
+    counts = Counter(r["dq_issue"] for r in user_state.legacy_issues_from_state(state, statuses, catalogue).collect())
+    assert dict(counts) == PUBLISHED
