@@ -54,3 +54,9 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(rec.missing_keys(spark, small_dir))
     assert "ReadSchema: struct<user_id:string>" in plan
     assert "ReadSchema: struct<customer_id:string>" in plan
+
+
+def test_legacy_issue_table_is_one_aggregation(spark, small_dir):
+    plan = _final_plan(SubscriptionModels(spark, small_dir, "reference").issues)
+    assert "SortMergeJoin" not in plan
+    assert _shuffles(plan) == 3  # the per-user state, the NULL-id user's rows, the catalogue
