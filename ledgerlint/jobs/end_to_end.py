@@ -146,7 +146,7 @@ def run_subscription_reconciliation(spark: SparkSession, source_dir: str) -> Dat
     the issue summary in report order.
     """
     models = SubscriptionModels(spark, source_dir)
-    wh = Warehouse(spark, workspace_for(spark, source_dir, "pipeline"))
+    wh = Warehouse(spark, workspace_for(spark, source_dir, "full_run"))
 
     # Seeds (validated: a repeated key is rejected), raw checks and staging do not
     # depend on one another, so they are published together.

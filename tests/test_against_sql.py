@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlint.jobs import pipeline, quality
+from ledgerlint.jobs import end_to_end, quality
 from ledgerlint.jobs import reconciliation as rec
 from ledgerlint.plans import issue_table, reconciliation, staging
 
@@ -56,16 +56,16 @@ CASES = {
     "late_arrivals": (quality.late_arrivals, quality.LATE_ARRIVALS_SQL),
     "dedupe_reingested_rows": (quality.dedupe_reingested_rows, quality.DEDUPE_REINGESTED_ROWS_SQL),
     "replace_raw_tables": (quality.replace_raw_tables, quality.REPLACE_RAW_TABLES_SQL),
-    "append_raw_restart": (pipeline.append_raw_restart, pipeline.APPEND_RAW_RESTART_SQL),
-    "upsert_latest_billing": (pipeline.upsert_latest_billing, staging.STAGE_BILLING_SQL),
-    "reconcile_incremental_restart": (pipeline.reconcile_incremental_restart, pipeline.RECONCILE_INCREMENTAL_RESTART_SQL),
+    "append_raw_restart": (end_to_end.append_raw_restart, end_to_end.APPEND_RAW_RESTART_SQL),
+    "upsert_latest_billing": (end_to_end.upsert_latest_billing, staging.STAGE_BILLING_SQL),
+    "reconcile_incremental_restart": (end_to_end.reconcile_incremental_restart, end_to_end.RECONCILE_INCREMENTAL_RESTART_SQL),
     "class_summary": (rec.class_summary, rec.CLASS_SUMMARY_SQL),
     "drift_by_plan": (rec.drift_by_plan, rec.DRIFT_BY_PLAN_SQL),
 }
 
 ORDERED = {
     "issue_summary": (rec.issue_summary, issue_table.ISSUE_SUMMARY_SQL),
-    "run_subscription_reconciliation": (pipeline.run_subscription_reconciliation, issue_table.ISSUE_SUMMARY_SQL),
+    "run_subscription_reconciliation": (end_to_end.run_subscription_reconciliation, issue_table.ISSUE_SUMMARY_SQL),
 }
 
 

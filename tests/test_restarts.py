@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from ledgerlint.jobs import pipeline
+from ledgerlint.jobs import end_to_end
 from ledgerlint.jobs import reconciliation as rec
 from ledgerlint.plans import batches
 from ledgerlint.sources.warehouse import Warehouse
@@ -34,14 +34,14 @@ def _input_batches(spark, small_dir, table):
 
 def test_append_restart_loses_and_repeats_nothing(spark, small_dir, workspace):
     with pytest.raises(Stop):
-        pipeline.append_raw_restart(spark, small_dir, batches_per_commit=50, after_commit=_stop_after(2), workspace=workspace)
-    out = pipeline.append_raw_restart(spark, small_dir, batches_per_commit=50, workspace=workspace)
+        end_to_end.append_raw_restart(spark, small_dir, batches_per_commit=50, after_commit=_stop_after(2), workspace=workspace)
+    out = end_to_end.append_raw_restart(spark, small_dir, batches_per_commit=50, workspace=workspace)
     got = {(r["table_name"], r["batch_date"]): r["rows"] for r in out.collect()}
     for table in ("internal_subscriptions", "billing_subscriptions"):
         want = _input_batches(spark, small_dir, table)
         assert {d: n for (t, d), n in got.items() if t == table} == want
     # Running again on the same input changes nothing.
-    again = pipeline.append_raw_restart(spark, small_dir, batches_per_commit=50, workspace=workspace)
+    again = end_to_end.append_raw_restart(spark, small_dir, batches_per_commit=50, workspace=workspace)
     assert Counter(tuple(r) for r in again.collect()) == Counter(tuple(r) for r in out.collect())
 
 
@@ -56,8 +56,8 @@ def test_unrecorded_commit_is_invisible(spark, workspace):
 
 def test_billing_merge_twice_equals_staging(spark, small_dir, workspace):
     with pytest.raises(Stop):
-        pipeline.upsert_latest_billing(spark, small_dir, batches_per_merge=40, after_merge=_stop_after(2), workspace=workspace)
-    merged = pipeline.upsert_latest_billing(spark, small_dir, batches_per_merge=40, workspace=workspace)
+        end_to_end.upsert_latest_billing(spark, small_dir, batches_per_merge=40, after_merge=_stop_after(2), workspace=workspace)
+    merged = end_to_end.upsert_latest_billing(spark, small_dir, batches_per_merge=40, workspace=workspace)
     # Merging every batch again changes nothing.
     wh = Warehouse(spark, workspace)
     raw = spark.read.parquet(f"{small_dir}/billing_subscriptions.parquet")
@@ -69,8 +69,8 @@ def test_billing_merge_twice_equals_staging(spark, small_dir, workspace):
 def test_core_rebuild_resumes_one_consistent_run(spark, small_dir, workspace):
     published = []
     with pytest.raises(Stop):
-        pipeline.reconcile_incremental_restart(spark, small_dir, after_publish=_stop_after(1), workspace=workspace)
-    out = pipeline.reconcile_incremental_restart(
+        end_to_end.reconcile_incremental_restart(spark, small_dir, after_publish=_stop_after(1), workspace=workspace)
+    out = end_to_end.reconcile_incremental_restart(
         spark, small_dir, after_publish=lambda ns, name: published.append((ns, name)), workspace=workspace
     )
     # The restart redid only the unfinished tables.
@@ -79,9 +79,9 @@ def test_core_rebuild_resumes_one_consistent_run(spark, small_dir, workspace):
     assert Counter(tuple(r) for r in out.collect()) == Counter(tuple(r) for r in full.collect())
 
 
-def test_pipeline_rerun_replaces_outputs(spark, small_dir):
-    first = [tuple(r) for r in pipeline.run_subscription_reconciliation(spark, small_dir).collect()]
-    second = [tuple(r) for r in pipeline.run_subscription_reconciliation(spark, small_dir).collect()]
+def test_full_run_rerun_replaces_outputs(spark, small_dir):
+    first = [tuple(r) for r in end_to_end.run_subscription_reconciliation(spark, small_dir).collect()]
+    second = [tuple(r) for r in end_to_end.run_subscription_reconciliation(spark, small_dir).collect()]
     assert first == second
     users = [r[3] for r in first]
     cats = [r[0] for r in first]
