@@ -31,7 +31,7 @@ def csv_sheet_name(file_name: str) -> str:
     return posixpath.splitext(posixpath.basename(file_name))[0]
 
 
-def _workers_can_import_package(spark) -> None:
+def workers_can_import_package(spark) -> None:
     """Let local Python workers import this package from where the driver found it.
 
     Workers get ``SparkContext.environment`` with every Python function; adding the
@@ -55,7 +55,7 @@ def spread_files(files: DataFrame, key: str = "file_id", tasks_per_core: int = 4
     otherwise merge these few, small-looking rows (the bytes are one column) into one task.
     """
     spark = files.sparkSession
-    _workers_can_import_package(spark)
+    workers_can_import_package(spark)
     n = files.select(key).count()
     cap = max(spark.sparkContext.defaultParallelism * tasks_per_core, 1)
     return files.repartition(max(min(n, cap), 1), key)
