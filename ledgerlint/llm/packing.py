@@ -25,6 +25,9 @@ from ledgerlint.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
 
+# Shares of the fitted repeat counts that are tried; the plan with the fewest sequences wins.
+PARTS = (1.0, 0.75, 0.5, 0.25)
+
 _RANKS = 1 << 44
 
 
@@ -93,19 +96,26 @@ def plan_sequences(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) -
     left = np.zeros(capacity + 1, dtype=np.int64)
     for length, n in histogram.items():
         left[length] = n
-    plan = [((capacity,), int(left[capacity]))]
+    full = [((capacity,), int(left[capacity]))]
     left[capacity] = 0
     patterns = _patterns(np.flatnonzero(left), capacity)
-    if len(patterns):
-        counts = np.rint(_repeat_counts(patterns, left.astype(float))).astype(np.int64)
-        for i in np.argsort(-counts, kind="stable"):
-            lengths = Counter(int(x) for x in patterns[i] if x)
-            n = min(int(counts[i]), *(int(left[x]) // k for x, k in lengths.items()))
-            if n > 0:
-                plan.append((tuple(lengths.elements()), n))
-                for x, k in lengths.items():
-                    left[x] -= n * k
-    return [(lengths, n) for lengths, n in plan + _best_fit(left, capacity) if n]
+    counts = _repeat_counts(patterns, left.astype(float))
+    # Where long pieces are many, patterns spend the short ones too freely; then a part of them is better.
+    plans = [_rounded(patterns, np.rint(part * counts).astype(np.int64), left.copy()) for part in PARTS]
+    return [(lengths, n) for lengths, n in full + min(plans, key=lambda plan: sum(n for _, n in plan)) if n]
+
+
+def _rounded(patterns: np.ndarray, counts: np.ndarray, left: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
+    """Uses whole numbers of each pattern, as far as there are pieces, and packs the rest best fit first."""
+    plan = []
+    for i in np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]:
+        lengths = Counter(int(x) for x in patterns[i] if x)
+        n = min(int(counts[i]), *(int(left[x]) // k for x, k in lengths.items()))
+        if n > 0:
+            plan.append((tuple(lengths.elements()), n))
+            for x, k in lengths.items():
+                left[x] -= n * k
+    return plan + _best_fit(left, len(left) - 1)
 
 
 def _best_fit(left: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
