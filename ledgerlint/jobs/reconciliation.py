@@ -189,17 +189,11 @@ def approx_lag_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 1
     )
 
 
-EXACT_BELOW = 2_000
+def approx_users_per_issue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users per issue in one pass, without a shuffle of (user, issue) pairs.
 
-
-def approx_users_per_issue(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per issue, exact for small issues, in one pass.
-
-    Users are counted from the per-user issue rows with HyperLogLog sketches that
-    merge map-side, so no (user, issue) pairs are shuffled. Those rows hold each
-    user with an id once per issue (only the NULL-id user can repeat), so the same
-    aggregation also yields the exact count; issues under ``EXACT_BELOW`` users
-    report it.
+    Each user with an id has one row per issue (only the NULL-id user can repeat), so
+    counting rows gives the exact number and no sketch is needed.
     """
     m = SubscriptionModels(spark, source_dir)
     codes = user_state.issue_codes(m.state, m.plan_mapping, m.status_mapping)
@@ -207,11 +201,9 @@ def approx_users_per_issue(spark: SparkSession, source_dir: str, rsd: float = 0.
     graded = rows.join(m.catalogue.select("dq_issue"), "dq_issue", "left_semi")
     has_null = F.max(F.col("user_id").isNull().cast("int"))
     per_issue = graded.groupBy("dq_issue").agg(
-        (F.approx_count_distinct("user_id", rsd) + has_null).alias("approx"),
-        (F.count_if(F.col("user_id").isNotNull()) + has_null).alias("exact"),
+        (F.count_if(F.col("user_id").isNotNull()) + has_null).alias("users"),
     )
-    chosen = F.when(F.col("approx") < EXACT_BELOW, F.col("exact")).otherwise(F.col("approx"))
-    return per_issue.select("dq_issue", chosen.cast("bigint").alias("approx_users"))
+    return per_issue.select("dq_issue", F.col("users").cast("bigint").alias("approx_users"))
 
 
 # -- raw-row operators exposed as jobs -----------------------------------------------------

@@ -9,7 +9,7 @@ from ledgerlint import vocab
 from ledgerlint.functions.timestamps import is_valid_wall_clock, parse_date
 from ledgerlint.operators.checks import Check, run_checks
 
-KEY_PATTERN = r"^U[0-9]+$"
+KEY_PATTERN = r"^U[0-9]+\z"
 
 
 def raw_suite(table: str) -> list[Check]:
