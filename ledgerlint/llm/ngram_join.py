@@ -2,17 +2,18 @@
 
 Sets of equal content stand for one another. A set of at most U n-grams differs from a similar one in
 at most d of them, so if hashing deals the n-grams to more than d parts, one part is the same in both:
-sets that share no part are never compared. What parts connect is compared in tiles of bounded size,
-cut from the order of set sizes so that only bands of similar size meet. In a tile, bitmaps of hashed
-n-grams bound the overlap from above, and pairs that pass are settled by intersecting sorted arrays.
+sets that share no part are never compared. Groups are compared in tiles of bounded size, cut from the
+order of set sizes so that only bands of similar size meet, and twice: the sets that share a part by
+bitmaps of hashed n-grams, which bound the overlap from above, then the sets that this leaves connected
+by intersecting sorted arrays. A passage that many texts share thus connects none of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ SIMILAR_PERCENT = 85
 TILE_SETS = 2000
 
 _BAND_GROWTH = 1.7
-_BITMAP_WORDS = 16
+_LINKS = "a bigint, b bigint"
 
 
 def ngram_sets(texts: pa.Array, n: int = NGRAM) -> tuple[np.ndarray, np.ndarray]:
@@ -79,16 +80,26 @@ def _part_signatures(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tup
     return np.concatenate(found)[order], np.searchsorted(np.concatenate(found_owner)[order], np.arange(len(sizes) + 1))
 
 
-def _links(keys: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect a tile as all of its similar pairs would; sides: which sets belong to which side."""
-    sizes = np.array([len(s) for s in sets])
-    bits = np.zeros((len(sets), _BITMAP_WORDS * 64), dtype=np.uint8)
-    for row, s in zip(bits, sets, strict=True):
-        row[(s % np.uint64(_BITMAP_WORDS * 64)).astype(np.int64)] = 1
-    maps = np.packbits(bits, axis=1).view(np.uint64)
-    groups, out = np.arange(len(sets)), []
+def _bitmap(grams: np.ndarray) -> bytes:
+    """One bit for each hashed n-gram, in a power of two of at least twice as many bits."""
+    width = max(64, 1 << (2 * len(grams) - 1).bit_length())
+    bits = np.zeros(width, dtype=np.uint8)
+    bits[(grams & np.uint64(width - 1)).astype(np.int64)] = 1
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def _links(
+    keys: np.ndarray, sides: np.ndarray, sizes: np.ndarray, bitmaps: list[bytes], percent: int, sets: list[np.ndarray] | None = None
+) -> list[tuple[int, int]]:
+    """Links that connect a tile as all of its similar pairs would; only sets of different sides meet if it has two.
+
+    Without ``sets``, a pair counts as similar if its bitmaps allow it.
+    """
+    words = min(map(len, bitmaps)) // 8
+    maps = np.stack([np.bitwise_or.reduce(np.frombuffer(b, np.uint64).reshape(-1, words), axis=0) for b in bitmaps])
+    groups, out = np.arange(len(keys)), []
     two_sided = sides.min() != sides.max()
-    for i in range(len(sets) - 1):
+    for i in range(len(keys) - 1):
         rest = np.flatnonzero(groups[i + 1 :] != groups[i]) + i + 1
         if two_sided:
             rest = rest[sides[rest] != sides[i]]
@@ -99,13 +110,52 @@ def _links(keys: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], percent:
         for j in rest[most >= least]:
             if groups[j] == groups[i]:
                 continue
-            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * common >= percent * (sizes[i] + sizes[j] - common):
-                groups[groups == groups[j]] = groups[i]
-                out.append((keys[i], keys[j]))
+            if sets is not None:
+                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * common < percent * (sizes[i] + sizes[j] - common):
+                    continue
+            groups[groups == groups[j]] = groups[i]
+            out.append((keys[i], keys[j]))
     return out
 
 
+def _tiled(members: DataFrame, percent: int) -> DataFrame:
+    """Deals the sets of each group (group, content, size) to tiles so that all that may be similar meet.
+
+    Returns tile, side and content. A tile holds one block of a group, or two as its sides.
+    """
+    place = F.row_number().over(Window.partitionBy("group").orderBy("size", "content")) - 1
+    members = written(members.withColumn("block", F.floor(place / TILE_SETS)), "members")
+    blocks = members.groupBy("group", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    small, large = blocks.alias("s"), blocks.alias("l")
+    meet = (F.col("s.block") <= F.col("l.block")) & (100 * F.col("s.high") >= percent * F.col("l.low"))
+    tiles = small.join(large, (F.col("s.group") == F.col("l.group")) & meet).select(
+        F.col("s.group"), F.xxhash64("s.group", "s.block", "l.block").alias("tile"), F.array("s.block", "l.block").alias("blocks")
+    )
+    sides = tiles.select("group", "tile", F.explode(F.array_distinct("blocks")).alias("block"))
+    return members.join(sides, ["group", "block"]).select("tile", F.col("block").alias("side"), "content")
+
+
+def _by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each tile, from batches in which the rows of a tile follow one another."""
+    held, key = [], None
+    for batch in batches:
+        tiles = batch["tile"].to_numpy()
+        for first, last in pairwise([0, *(np.flatnonzero(np.diff(tiles)) + 1), len(tiles)] if len(tiles) else []):
+            if held and tiles[first] != key:
+                yield pa.Table.from_batches(held)
+                held = []
+            key = tiles[first]
+            held.append(batch.slice(first, last - first))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _link_rows(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    columns = [pa.array([link[side] for link in links], pa.int64()) for side in (0, 1)]
+    return pa.RecordBatch.from_arrays(columns, ["a", "b"])
+
+
 def similar_documents(documents: DataFrame, percent: int = SIMILAR_PERCENT, n: int = NGRAM) -> DataFrame:
     """For each document the size of its n-gram set and the group that links of similar sets connect.
 
@@ -124,44 +174,53 @@ def similar_documents(documents: DataFrame, percent: int = SIMILAR_PERCENT, n: i
                 content = mix(sums[bounds[1:]] - sums[bounds[:-1]] + sizes.astype(np.uint64)).view(np.int64)
                 parts, part_bounds = _part_signatures(grams, bounds, percent)
                 lists = pa.ListArray.from_arrays(pa.array(part_bounds, pa.int32()), pa.array(parts.view(np.int64)))
+                bitmaps = pa.array([_bitmap(grams[x:y]) for x, y in pairwise(bounds)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [some["doc_id"], pa.array(sizes), pa.array(content), lists], ["doc_id", "n_shingles", "content", "parts"]
+                    [some["doc_id"], some["text_hash"], pa.array(sizes), pa.array(content), lists, bitmaps],
+                    ["doc_id", "text_hash", "n_shingles", "content", "parts", "bitmap"],
                 )
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    layout = "doc_id bigint, n_shingles bigint, content bigint, parts array<bigint>"
+    def may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in _by_tile(batches):
+            keys, sides, sizes = (tile[c].to_numpy() for c in ("content", "side", "size"))
+            yield _link_rows(_links(keys, sides, sizes, tile["bitmap"].to_pylist(), percent))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in _by_tile(batches):
+            sets = []
+            for batch in tile.select(["text"]).to_batches():
+                for some in slices(batch):
+                    grams, bounds = ngram_sets(some["text"], n)
+                    sets += [grams[x:y] for x, y in pairwise(bounds)]
+            keys, first = np.unique(tile["content"].to_numpy(), return_index=True)  # repeated rows count once
+            sets = [sets[i] for i in first]
+            sizes = np.array([len(s) for s in sets])
+            yield _link_rows(_links(keys, tile["side"].to_numpy()[first], sizes, [_bitmap(s) for s in sets], percent, sets))
+
+    texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    layout = "doc_id bigint, text_hash bigint, n_shingles bigint, content bigint, parts array<bigint>, bitmap binary"
     rows = written(texts.mapInArrow(measured, layout), "ngram-sets")
-    sets = rows.filter("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
-    sets = written(sets, "distinct-sets")
-
-    shared = rows.join(sets.select("content", "doc_id"), ["content", "doc_id"]).select("content", F.explode("parts").alias("part"))
-    near = shared.withColumn("first", F.min("content").over(Window.partitionBy("part"))).filter("content != first")
-    clusters = connected_components(near.select(F.col("content").alias("a"), F.col("first").alias("b")))
-
-    members = sets.join(clusters, sets.content == clusters.node).select("content", "doc_id", "size", "component")
-    place = F.row_number().over(Window.partitionBy("component").orderBy("size", "content")) - 1
-    members = written(members.withColumn("block", F.floor(place / TILE_SETS)), "members")
-    blocks = members.groupBy("component", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
-    small, large = blocks.alias("s"), blocks.alias("l")
-    meet = (F.col("s.block") <= F.col("l.block")) & (100 * F.col("s.high") >= percent * F.col("l.low"))
-    tiles = small.join(large, (F.col("s.component") == F.col("l.component")) & meet).select(
-        F.col("s.component"), F.col("s.block").alias("i"), F.col("l.block").alias("j")
-    )
-    sides = tiles.select("*", F.explode(F.array_distinct(F.array("i", "j"))).alias("block"))
-    found = members.join(texts.alias("t"), members.doc_id.eqNullSafe(F.col("t.doc_id"))).select(members["*"], "t.text")
-
-    def compared(tile: pa.Table) -> pa.Table:
-        grams, keys, blocks = [], tile["content"].to_numpy(), tile["block"].to_numpy()
-        for batch in tile.select(["text"]).to_batches():
-            for some in slices(batch):
-                g, b = ngram_sets(some["text"], n)
-                grams += [g[x:y] for x, y in zip(b[:-1], b[1:], strict=True)]
-        _, first = np.unique(keys, return_index=True)  # rows that share a doc_id come once each
-        links = _links(keys[first], blocks[first], [grams[i] for i in first], percent)
-        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
-
-    tiled = found.join(sides, ["component", "block"]).select("component", "i", "j", "block", "content", "text")
-    links = tiled.groupBy("component", "i", "j").applyInArrow(compared, "a bigint, b bigint")
+    # Each distinct set, with the document that it is read from.
+    source = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("source")
+    sets = rows.filter("n_shingles > 0").groupBy("content")
+    sets = sets.agg(source, F.first("n_shingles").alias("size"), F.first("bitmap").alias("bitmap"))
+    sets = written(sets.select("content", "source.doc_id", "source.text_hash", "size", "bitmap"), "sets")
+
+    # Parts that the same sets share make one group.
+    same_text = F.col("s.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("s.text_hash") == F.col("t.text_hash"))
+    shared = rows.alias("t").join(sets.drop("bitmap").alias("s"), same_text)
+    shared = shared.select("s.content", "s.size", F.explode("t.parts").alias("part"))
+    alike = Window.partitionBy("part")
+    who = F.xxhash64(F.bit_xor(F.xxhash64("content")).over(alike), F.count("*").over(alike))
+    shared = shared.select("content", "size", who.alias("group"), (F.min("content").over(alike) != F.max("content").over(alike)).alias("several"))
+    tiles = _tiled(shared.filter("several").select("group", "content", "size").distinct(), percent)
+    tiles = tiles.join(sets.select("content", "size", "bitmap"), "content").repartition("tile").sortWithinPartitions("tile")
+    clusters = connected_components(tiles.mapInArrow(may_link, _LINKS))
+
+    members = sets.join(clusters, sets.content == clusters.node).select(F.col("component").alias("group"), "content", "size")
+    tiles = _tiled(members, percent).join(sets.select("content", "doc_id", "text_hash"), "content")
+    found = tiles.alias("s").join(texts.alias("t"), same_text).select("tile", "side", "content", "t.text")
+    links = found.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, _LINKS)
     groups = connected_components(links).withColumnRenamed("node", "content")
     names = groups.join(sets, "content").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = groups.join(names, "component").select("content", "component_id")
