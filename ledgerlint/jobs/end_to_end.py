@@ -16,6 +16,7 @@ from ledgerlint.operators import align
 from ledgerlint.operators.audit import add_model_audit
 from ledgerlint.plans import batches, issue_table, raw_checks, reconciliation, staging
 from ledgerlint.plans.models import SubscriptionModels
+from ledgerlint.sources.tables import read_table
 from ledgerlint.sources.warehouse import Warehouse, input_snapshot_key, workspace_for
 
 
@@ -29,8 +30,8 @@ def append_raw_restart(
 ) -> DataFrame:
     """Append both raw exports to raw target tables batch by batch (extract date order).
 
-    Resumable: committed batches are skipped on restart, and anything a stopped
-    run wrote without recording it stays invisible. Returns (table_name,
+    Resumable: committed rows are skipped on restart, rows that arrive late for a
+    committed date are added to it, and anything a stopped run wrote without recording it stays invisible. Returns (table_name,
     batch_date, rows) for every committed batch.
     """
     m = SubscriptionModels(spark, source_dir)
@@ -55,16 +56,12 @@ def upsert_latest_billing(
     """Merge raw billing batches, in extract-date order, into the staged billing table.
 
     Each merge appends the batches' per-customer partial states and records them
-    (a recorded batch is never merged again); the staged table is then published,
+    (a recorded row is never merged again); the staged table is then published,
     combined from all partials: newest period per customer wins, row counts add up.
     """
     m = SubscriptionModels(spark, source_dir)
     wh = Warehouse(spark, workspace or workspace_for(spark, source_dir, "billing_merge"))
-    todo = batches.pending_batches(m.raw_billing, wh.committed_batches("staging_merge", "billing_partials"))
-    for chunk in batches.chunks(todo, batches_per_merge):
-        merged = batches.merge_billing_batches(m.raw_billing, wh, chunk)
-        if after_merge:
-            after_merge(merged)
+    batches.merge_billing_batches(m.raw_billing, wh, batches_per_merge=batches_per_merge, after_merge=after_merge)
     staged = batches.staged_billing_from_partials(wh, m.plan_mapping, m.status_mapping)
     v = wh.replace(add_model_audit(staged, "user_id"), "staging", vocab.BILLING)
     return wh.read_version("staging", vocab.BILLING, v["version"]).select(*staging.STAGED_BILLING_COLUMNS)
@@ -122,7 +119,8 @@ def reconcile_incremental_restart(
     """Rebuild staging and core for the current inputs, resuming a stopped run of them."""
     models = SubscriptionModels(spark, source_dir)
     wh = Warehouse(spark, workspace or workspace_for(spark, source_dir, "core_rebuild"))
-    run_key = input_snapshot_key(models.raw_internal, models.raw_billing)
+    lookups = [read_table(spark, source_dir, name) for name in (vocab.PLAN_MAPPING, vocab.STATUS_MAPPING)]
+    run_key = input_snapshot_key(models.raw_internal, models.raw_billing, *lookups)
     done = build_core(models, wh, run_key, after_publish=after_publish)
     core = wh.read_version("core", "cleaned_subscriptions", done[("core", "cleaned_subscriptions")])
     return core.select(

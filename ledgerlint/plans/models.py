@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlint import vocab
 from ledgerlint.plans import issue_table, reconciliation, staging, user_state
 from ledgerlint.plans.staging import CORRECTED
-from ledgerlint.sources.tables import checked_lookups, read_table
+from ledgerlint.sources.tables import checked_lookup, read_table
 
 
 class SubscriptionModels:
@@ -36,30 +36,22 @@ class SubscriptionModels:
     def raw_billing(self) -> DataFrame:
         return read_table(self.spark, self.source_dir, vocab.BILLING)
 
-    @cached_property
-    def _lookups(self) -> dict[str, DataFrame]:
-        """The three lookups, validated together in one small job."""
-        plans = read_table(self.spark, self.source_dir, vocab.PLAN_MAPPING).select("billing_plan", "internal_plan")
-        statuses = read_table(self.spark, self.source_dir, vocab.STATUS_MAPPING).select("original_status", "mapped_status")
-        catalogue = (
-            read_table(self.spark, self.source_dir, vocab.ISSUE_CATALOGUE)
-            .select("category", "dq_issue", "dq_issue_risk_level")
-            .distinct()
-        )
-        checked = checked_lookups([(plans, "billing_plan"), (statuses, "original_status"), (catalogue, "dq_issue")])
-        return dict(zip(("plans", "statuses", "catalogue"), checked))
+    # Each lookup is read and checked when a model first uses it.
 
-    @property
+    @cached_property
     def plan_mapping(self) -> DataFrame:
-        return self._lookups["plans"]
+        plans = read_table(self.spark, self.source_dir, vocab.PLAN_MAPPING).select("billing_plan", "internal_plan")
+        return checked_lookup(plans, "billing_plan")
 
-    @property
+    @cached_property
     def status_mapping(self) -> DataFrame:
-        return self._lookups["statuses"]
+        statuses = read_table(self.spark, self.source_dir, vocab.STATUS_MAPPING).select("original_status", "mapped_status")
+        return checked_lookup(statuses, "original_status")
 
-    @property
+    @cached_property
     def catalogue(self) -> DataFrame:
-        return self._lookups["catalogue"]
+        issues = read_table(self.spark, self.source_dir, vocab.ISSUE_CATALOGUE)
+        return checked_lookup(issues.select("category", "dq_issue", "dq_issue_risk_level").distinct(), "dq_issue")
 
     # -- models ------------------------------------------------------------------------
 

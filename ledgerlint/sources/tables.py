@@ -40,29 +40,3 @@ def checked_lookup(df: DataFrame, key: str, max_rows: int = MAX_BROADCAST_LOOKUP
     if stats["n"] != stats["keys"] + stats["null_keys"] or stats["null_keys"] > 1:
         raise LookupKeyError(f"lookup key {key!r} is not unique ({stats['n']} rows, {stats['keys']} keys)")
     return F.broadcast(df) if stats["n"] <= max_rows else df
-
-
-def checked_lookups(
-    lookups: list[tuple[DataFrame, str]], max_rows: int = MAX_BROADCAST_LOOKUP_ROWS
-) -> list[DataFrame]:
-    """``checked_lookup`` for several lookups at once, in one small job."""
-    stats_parts = [
-        df.agg(
-            F.lit(i).alias("i"),
-            F.count(F.lit(1)).alias("n"),
-            F.count_distinct(F.col(key)).alias("keys"),
-            F.count_if(F.col(key).isNull()).alias("null_keys"),
-        )
-        for i, (df, key) in enumerate(lookups)
-    ]
-    stats_df = stats_parts[0]
-    for part in stats_parts[1:]:
-        stats_df = stats_df.unionByName(part)
-    stats = {r["i"]: r for r in stats_df.collect()}
-    out = []
-    for i, (df, key) in enumerate(lookups):
-        s = stats[i]
-        if s["n"] != s["keys"] + s["null_keys"] or s["null_keys"] > 1:
-            raise LookupKeyError(f"lookup key {key!r} is not unique ({s['n']} rows, {s['keys']} keys)")
-        out.append(F.broadcast(df) if s["n"] <= max_rows else df)
-    return out

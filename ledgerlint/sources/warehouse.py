@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 # Version of the folder layout below the shared root; a layout change gets a new
 # folder instead of misreading an old one.
-LAYOUT = "ledgerlint-layout-2"
+LAYOUT = "ledgerlint-layout-3"
 
 _COMMITS = "_commits"
 _LEDGER = "_ledger"
@@ -173,6 +173,15 @@ class Warehouse:
         first = ledger.groupBy(batch_col).agg(F.min("commit").alias("commit"))
         return data.join(first, [batch_col, "commit"], "left_semi").drop("commit")
 
+    def read_recorded(self, namespace: str, name: str, ledger_of: str | None = None) -> DataFrame:
+        """Rows of every commit in the ledger, for tables whose commits never repeat a row.
+
+        ``ledger_of`` names the table whose ledger lists the commits (default: this one).
+        """
+        commits = self.committed_batches(namespace, ledger_of or name).select("commit").distinct()
+        data = self.spark.read.parquet(f"{self.location(namespace, name)}/data")
+        return data.join(commits, "commit", "left_semi").drop("commit")
+
     # -- runs: a set of tables published together ---------------------------------------
 
     def read_version(self, namespace: str, name: str, version: str) -> DataFrame:

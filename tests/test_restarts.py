@@ -45,6 +45,56 @@ def test_append_restart_loses_and_repeats_nothing(spark, small_dir, workspace):
     assert Counter(tuple(r) for r in again.collect()) == Counter(tuple(r) for r in out.collect())
 
 
+TABLES = ("internal_subscriptions", "billing_subscriptions", "plan_mapping", "status_mapping")
+
+
+def _write_tables(spark, small_dir, folder, keep="true", changed=None):
+    """The tables in a folder of their own; of the exports only the rows that ``keep`` selects."""
+    for name in TABLES:
+        df = (changed or {}).get(name, spark.read.parquet(f"{small_dir}/{name}.parquet"))
+        df = df.where(keep) if name.endswith("subscriptions") else df
+        df.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("later", ["true", "crc32(cast(dw_id as string)) % 2 = 1"])
+def test_rows_that_arrive_late_for_a_day_are_loaded(spark, small_dir, workspace, later):
+    half = _write_tables(spark, small_dir, f"{workspace}/half", "crc32(cast(dw_id as string)) % 2 = 0")
+    rest = _write_tables(spark, small_dir, f"{workspace}/rest", later)
+    for source in (half, rest):
+        appended = end_to_end.append_raw_restart(spark, source, workspace=f"{workspace}/tables")
+        merged = end_to_end.upsert_latest_billing(spark, source, workspace=f"{workspace}/tables")
+    got = {(r.table_name, r.batch_date): r["rows"] for r in appended.collect()}
+    assert got == {(t, d): n for t in TABLES[:2] for d, n in _input_batches(spark, small_dir, t).items()}
+    staged = rec.stage_billing(spark, small_dir)
+    assert Counter(tuple(r) for r in merged.collect()) == Counter(tuple(r) for r in staged.collect())
+
+
+def test_empty_exports_give_empty_tables(spark, small_dir, workspace):
+    empty = _write_tables(spark, small_dir, f"{workspace}/empty", "false")
+    assert end_to_end.append_raw_restart(spark, empty, workspace=f"{workspace}/tables").collect() == []
+    assert end_to_end.upsert_latest_billing(spark, empty, workspace=f"{workspace}/tables").collect() == []
+    full = end_to_end.upsert_latest_billing(spark, small_dir, workspace=f"{workspace}/tables")
+    assert full.count() == rec.stage_billing(spark, small_dir).count()
+
+
+def test_core_rebuild_notices_a_changed_lookup(spark, small_dir, workspace):
+    statuses = spark.read.parquet(f"{small_dir}/status_mapping.parquet")
+    source = _write_tables(spark, small_dir, f"{workspace}/source")
+    end_to_end.reconcile_incremental_restart(spark, source, workspace=f"{workspace}/tables")
+    changed = statuses.selectExpr("original_status", "'changed' AS mapped_status")
+    changed.coalesce(1).write.mode("overwrite").parquet(f"{source}/status_mapping.parquet")
+    out = end_to_end.reconcile_incremental_restart(spark, source, workspace=f"{workspace}/tables")
+    fresh = end_to_end.reconcile_incremental_restart(spark, source, workspace=f"{workspace}/fresh")
+    assert Counter(tuple(r) for r in out.collect()) == Counter(tuple(r) for r in fresh.collect())
+
+
+def test_a_job_needs_only_the_lookups_it_uses(spark, small_dir, workspace):
+    for name in ("internal_subscriptions", "status_mapping"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{workspace}/{name}.parquet")
+    assert rec.stage_internal(spark, workspace).count() == rec.stage_internal(spark, small_dir).count()
+
+
 def test_unrecorded_commit_is_invisible(spark, workspace):
     wh = Warehouse(spark, workspace)
     df = spark.createDataFrame([("2024-01-01", 1), ("2024-01-02", 2)], "batch_date string, v int")
