@@ -62,7 +62,7 @@ def spread_files(files: DataFrame, key: str = "file_id", tasks_per_core: int = 4
 
 
 def _file_cells(file_id: int, file_name: str, fmt: str, content: bytes) -> Iterator[tuple]:
-    """Every cell of one file as a CELL_SCHEMA tuple, header cells (row 1) included."""
+    """Every cell of one file as a CELL_SCHEMA tuple, header cells (row 1) included; CSV fields as written."""
     if fmt == "xlsx":
         headers: dict[tuple[str, int], str] = {}
         try:
@@ -82,7 +82,7 @@ def _file_cells(file_id: int, file_name: str, fmt: str, content: bytes) -> Itera
             yield (file_id, file_name, fmt, sheet, 1, c, h, h)
         for n, rec in enumerate(records, start=2):
             for c, h in enumerate(header, start=1):
-                yield (file_id, file_name, fmt, sheet, n, c, h, delimited.as_null(rec[c - 1] if c <= len(rec) else None))
+                yield (file_id, file_name, fmt, sheet, n, c, h, rec[c - 1] if c <= len(rec) else None)
 
 
 def _batches(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
@@ -102,7 +102,10 @@ _CELL_COLUMNS = [f.split()[0] for f in CELL_SCHEMA.split(", ")]
 def _decode_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for fid, name, fmt, content in zip(pdf["file_id"], pdf["file_name"], pdf["file_format"], pdf["content"]):
-            yield from _batches(_file_cells(int(fid), name, fmt, bytes(content)), _CELL_COLUMNS)
+            cells = _file_cells(int(fid), name, fmt, bytes(content))
+            if fmt == "csv":
+                cells = ((*cell[:-1], cell[-1] if cell[4] == 1 else delimited.as_null(cell[-1])) for cell in cells)
+            yield from _batches(cells, _CELL_COLUMNS)
 
 
 def export_cells(files: DataFrame) -> DataFrame:
@@ -119,20 +122,21 @@ def _file_rows(file_id: int, file_name: str, fmt: str, content: bytes, tables: d
     """Data rows of the table sheets of one file: (file_id, table, sheet, row, {sanitized header: text}).
 
     Sheets that belong to no table are skipped. Rows without a non-empty cell are
-    skipped; two headers of a sheet sanitizing to one name fail the file.
+    skipped (a CSV field ``NA`` is not empty, though its value is NULL); two headers of a sheet sanitizing to one name fail the file.
     """
     headers: dict[str, dict[int, str]] = {}
     names: dict[str, dict[int, str]] = {}
     current: tuple[str, int] | None = None
     values: dict[str, str] = {}
+    filled = False
     for _, _, _, sheet, r, c, _, v in _file_cells(file_id, file_name, fmt, content):
         table = sheet_table(sheet, fmt, tables)
         if table is None:
             continue
         if (sheet, r) != current:
-            if current is not None and values:
+            if filled:
                 yield (file_id, sheet_table(current[0], fmt, tables), current[0], current[1], values)
-            current, values = (sheet, r), {}
+            current, values, filled = (sheet, r), {}, False
         if r == 1:
             headers.setdefault(sheet, {})[c] = v
             continue
@@ -143,9 +147,11 @@ def _file_rows(file_id: int, file_name: str, fmt: str, content: bytes, tables: d
                 names[sheet] = dict(zip(cols, sanitized_names([raw[k] for k in cols])))
             except NameCollisionError as exc:
                 raise NameCollisionError(f"{file_name}, sheet {sheet!r}: {exc}") from exc
-        if v is not None and v != "" and c in names[sheet]:
-            values[names[sheet][c]] = v
-    if current is not None and values:
+        if v:
+            filled = True
+            if c in names[sheet] and (fmt != "csv" or delimited.as_null(v) is not None):
+                values[names[sheet][c]] = v
+    if filled:
         yield (file_id, sheet_table(current[0], fmt, tables), current[0], current[1], values)
 
 

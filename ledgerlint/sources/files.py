@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -70,20 +70,25 @@ def as_raw_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _fits(column: str, kind: str) -> Column:
+    """Whether a text value reads as the type without losing any of it: a date with a time is no date."""
+    fits = F.col(column).try_cast(kind).isNotNull()
+    return fits & ~F.trim(column).rlike("[T :]") if kind == "date" else fits
+
+
+def inferred_types(df: DataFrame) -> dict[str, str]:
+    """For each text column the narrowest of bigint, double, boolean, date or timestamp that all its
+    present values take; string if there is none, or no value. One pass."""
+    present = [F.count(F.col(c)).alias(f"{c}__present") for c in df.columns]
+    checks = [F.count_if(_fits(c, t)).alias(f"{c}__{t}") for c in df.columns for t in INFERRED_TYPES]
+    stats = df.agg(*present, *checks).first()
+    kinds = {c: [t for t in INFERRED_TYPES if 0 < stats[f"{c}__present"] == stats[f"{c}__{t}"]] for c in df.columns}
+    return {c: (fitting or ["string"])[0] for c, fitting in kinds.items()}
+
+
 def infer_types(df: DataFrame) -> DataFrame:
-    """Cast each text column to the narrowest of bigint, double, boolean, date or
-    timestamp that all its present values take, else leave it text; one pass."""
-    checks = [
-        F.count_if(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull()).alias(f"{c}__{t}")
-        for c in df.columns
-        for t in INFERRED_TYPES
-    ]
-    stats = df.agg(*checks).first()
-    out = []
-    for c in df.columns:
-        t = next((t for t in INFERRED_TYPES if stats[f"{c}__{t}"] == 0), "string")
-        out.append(F.col(c).try_cast(t).alias(c) if t != "string" else F.col(c))
-    return df.select(*out)
+    """Casts each text column to its inferred type."""
+    return df.select(*[F.col(c).try_cast(t).alias(c) for c, t in inferred_types(df).items()])
 
 
 def read_csv_inferred(spark: SparkSession, path: str, na_values: Sequence[str] = ("", "NA")) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ledgerlint.functions.names import sanitize_identifier, sanitize_identifier_col
 from ledgerlint.functions.timestamps import parse_date, parse_wall_clock
 from ledgerlint.plans.raw_checks import KEY_PATTERN
-from ledgerlint.sources import delimited, workbooks
+from ledgerlint.sources import delimited, exports, workbooks
+from ledgerlint.sources.files import inferred_types
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 RELS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -60,3 +61,16 @@ def test_a_trailing_new_line_is_not_part_of_a_valid_value(spark):
     df = spark.createDataFrame([("U12\n", "2024-01-02\n", "2024-01-02 03:04:05\n")], "k string, d string, t string")
     row = df.select(F.col("k").rlike(KEY_PATTERN), parse_date("d"), parse_wall_clock("t")).first()
     assert tuple(row) == (False, None, None)
+
+
+def test_a_csv_row_of_absent_values_is_a_row():
+    # Made-up rows: only NA, only empty fields, and a value under an empty header.
+    content = b"user_id,plan,\nNA,NA,\n,,\n,,x\n"
+    rows = list(exports._file_rows(1, "internal_1.csv", "csv", content, {"internal": ("internal",)}))
+    assert [(r[3], r[4]) for r in rows] == [(2, {}), (4, {"t_": "x"})]
+
+
+def test_inference_keeps_the_time_of_day(spark):
+    rows = [("2024-03-01 10:00:00", "2024-03-01", "7", None), ("2024-03-02", None, "8", None)]
+    df = spark.createDataFrame(rows, "at string, day string, n string, nothing string")
+    assert inferred_types(df) == {"at": "timestamp_ntz", "day": "date", "n": "bigint", "nothing": "string"}
