@@ -1 +1 @@
-"""Generic DataFrame operators: per-key selection, alignment, checks, issues, profiling, skew-safe joins."""
+"""Generic DataFrame operators: per-key selection, alignment, checks, issues, profiling."""

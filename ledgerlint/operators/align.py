@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlint.operators.skew import HOT_KEY_ROWS, left_join_split
 
 
 def prefixed(df: DataFrame, prefix: str) -> DataFrame:
@@ -25,17 +24,15 @@ def align_sources(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     return left.join(right, left[left_key] == right[right_key], "full")
 
 
-def align_one_to_many(
-    one: DataFrame, many: DataFrame, one_key: str, many_key: str, *, hot_threshold: int = HOT_KEY_ROWS
-) -> DataFrame:
+def align_one_to_many(one: DataFrame, many: DataFrame, one_key: str, many_key: str) -> DataFrame:
     """Full outer join where ``one`` is unique per key and ``many`` may repeat keys.
 
     Written as ``many LEFT JOIN one`` plus the ``one`` rows whose key never occurs
-    in ``many``. The left join handles hot keys of ``many`` with a broadcast (a
+    in ``many``. Adaptive execution splits hot keys of ``many`` in a left join (a
     full outer join cannot be split), and the anti join only needs the distinct
     keys of ``many``, which are aggregated map-side first.
     """
-    matched = left_join_split(many, one, many_key, one_key, threshold=hot_threshold)
+    matched = many.join(one, many[many_key] == one[one_key], "left")
     many_keys = many.select(F.col(many_key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
     lone = one.join(many_keys, one[one_key] == many_keys["__k"], "left_anti")
     for c in many.columns:

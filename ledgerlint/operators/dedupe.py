@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlint.operators.skew import HOT_KEY_ROWS, left_join_split
 
 _BEST = "__best"
 _LEAD_NULL = "__lead_is_null"
@@ -59,18 +58,15 @@ def repeated_keys(df: DataFrame, key: str, count_as: str = "rows") -> DataFrame:
     return key_counts(df.where(F.col(key).isNotNull()), key, count_as).where(F.col(count_as) > 1)
 
 
-def flag_duplicates(
-    df: DataFrame, key: str, flag: str = "is_duplicated", *, hot_threshold: int = HOT_KEY_ROWS
-) -> DataFrame:
+def flag_duplicates(df: DataFrame, key: str, flag: str = "is_duplicated") -> DataFrame:
     """Every input row, flagged when its non-NULL key occurs on more than one row.
 
     The repeated keys are found by a map-side-combined aggregate and joined back to
-    the rows. A window over the key would put a hot key's rows in one task; the
-    join instead handles hot keys (over ``hot_threshold`` rows) with a broadcast,
-    so their rows never shuffle.
+    the rows. A window over the key would put a hot key's rows in one task;
+    adaptive execution splits them in this left join.
     """
     dup = repeated_keys(df, key, "__n").select(F.col(key).alias("__dup_key"), F.lit(True).alias(flag))
-    joined = left_join_split(df, dup, key, "__dup_key", threshold=hot_threshold).drop("__dup_key")
+    joined = df.join(dup, df[key] == dup["__dup_key"], "left").drop("__dup_key")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

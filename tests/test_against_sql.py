@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlint.jobs import end_to_end, quality
+from ledgerlint.jobs import end_to_end, history, quality
 from ledgerlint.jobs import reconciliation as rec
 from ledgerlint.plans import issue_table, reconciliation, staging
 
@@ -61,6 +61,9 @@ CASES = {
     "reconcile_incremental_restart": (end_to_end.reconcile_incremental_restart, end_to_end.RECONCILE_INCREMENTAL_RESTART_SQL),
     "class_summary": (rec.class_summary, rec.CLASS_SUMMARY_SQL),
     "drift_by_plan": (rec.drift_by_plan, rec.DRIFT_BY_PLAN_SQL),
+    "subscription_state_history": (history.subscription_state_history, history.SUBSCRIPTION_STATE_HISTORY_SQL),
+    "double_billed_periods": (history.double_billed_periods, history.DOUBLE_BILLED_PERIODS_SQL),
+    "reconciliation_delta": (history.reconciliation_delta, history.RECONCILIATION_DELTA_SQL),
 }
 
 ORDERED = {

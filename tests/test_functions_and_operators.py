@@ -185,21 +185,14 @@ def test_single_checks_return_violations(spark):
     assert {(r["t"], r["count"]) for r in checks.check_unique(df, "t").collect()} == {("x", 2)}
 
 
-def test_hot_keys_join_through_a_broadcast(spark):
-    from ledgerlint.operators import skew
-
-    # One key holds most rows (made up); a low threshold makes it hot.
+def test_hot_keys_keep_all_rows(spark):
+    # One key holds most rows (made up).
     many = spark.createDataFrame([("hot", i) for i in range(200)] + [("k1", 1), ("k2", 2), (None, 3)], "k string, v int")
     one = spark.createDataFrame([("hot", "H"), ("k1", "A"), ("k3", "C")], "ok string, w string")
-    split = skew.left_join_split(many, one, "k", "ok", threshold=50)
-    plain = many.join(one, many["k"] == one["ok"], "left")
-    assert Counter(tuple(r) for r in split.collect()) == Counter(tuple(r) for r in plain.collect())
-    assert skew.hot_keys(many, "k", threshold=50) is not None
-    assert skew.hot_keys(many, "k", threshold=500) is None
-    flagged = dedupe.flag_duplicates(many, "k", hot_threshold=50)
+    flagged = dedupe.flag_duplicates(many, "k")
     assert Counter((r["k"], r["is_duplicated"]) for r in flagged.collect()) == Counter(
         {("hot", True): 200, ("k1", False): 1, ("k2", False): 1, (None, False): 1}
     )
-    got = Counter(tuple(r) for r in align.align_one_to_many(one, many, "ok", "k", hot_threshold=50).collect())
+    got = Counter(tuple(r) for r in align.align_one_to_many(one, many, "ok", "k").collect())
     want = Counter(tuple(r) for r in many.join(one, many["k"] == one["ok"], "full").select(*many.columns, *one.columns).collect())
     assert got == want
