@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint import vocab
-from ledgerlint.operators import align
 from ledgerlint.operators.audit import add_model_audit
 from ledgerlint.plans import batches, issue_table, raw_checks, reconciliation, staging
 from ledgerlint.plans.models import SubscriptionModels
@@ -161,33 +160,27 @@ def run_subscription_reconciliation(spark: SparkSession, source_dir: str) -> Dat
     staged_internal = wh.read_version("staging", vocab.INTERNAL, si["version"])
     staged_billing = wh.read_version("staging", vocab.BILLING, sb["version"])
 
-    # Reconciliation checks and the core table, all over the published staging.
+    # The core table pairs the published staging once; the checks are filters over it.
     rec = reconciliation.reconcile(
         staged_internal.select(*staging.STAGED_INTERNAL_COLUMNS),
         staged_billing.select(*staging.STAGED_BILLING_COLUMNS),
         models.mode,
     )
-    existence = align.check_existence(
-        staged_internal,
-        staged_billing,
-        "user_id",
-        "user_id",
-        missing_from_right="missing_from_billing",
-        missing_from_left="missing_from_internal",
+    core_version = wh.replace(
+        add_model_audit(reconciliation.fill_absent(rec), "user_id", snapshot=True), "core", "cleaned_subscriptions"
+    )
+    core = wh.read_version("core", "cleaned_subscriptions", core_version["version"]).select(
+        *reconciliation.RECONCILED_COLUMNS
     )
-    *_, core_version = wh.replace_all(
+    wh.replace_all(
         [
-            (existence, "audit", "existence_check"),
-            (reconciliation.check_status_agreement(rec), "audit", "status_check"),
-            (reconciliation.check_timing(rec), "audit", "timing_check"),
-            (add_model_audit(reconciliation.fill_absent(rec), "user_id", snapshot=True), "core", "cleaned_subscriptions"),
+            (reconciliation.check_existence(core), "audit", "existence_check"),
+            (reconciliation.check_status_agreement(core), "audit", "status_check"),
+            (reconciliation.check_timing(core), "audit", "timing_check"),
         ]
     )
 
     # The issue table over the published core table, then its summary.
-    core = wh.read_version("core", "cleaned_subscriptions", core_version["version"]).select(
-        *reconciliation.RECONCILED_COLUMNS
-    )
     catalogue = F.broadcast(wh.read_version("mapping", vocab.ISSUE_CATALOGUE, cat["version"]))
     issues = issue_table.categorize_issues(core, models.raw_internal, models.raw_billing, catalogue, models.mode)
     vi = wh.replace(issues, "core", "user_dq_issues_categorization")["version"]

@@ -149,6 +149,16 @@ def classify_users(reconciled: DataFrame) -> DataFrame:
     return reconciled.select("user_id", expr.otherwise(F.lit(vocab.MATCHED)).alias("result"))
 
 
+def check_existence(reconciled: DataFrame) -> DataFrame:
+    """Users present on one side only, labelled by the side they are missing from."""
+    return reconciled.where("missing_in_billing OR missing_in_internal").select(
+        F.when(F.col("missing_in_billing"), F.lit("missing_from_billing"))
+        .otherwise(F.lit("missing_from_internal"))
+        .alias("status"),
+        "user_id",
+    )
+
+
 def check_status_agreement(reconciled: DataFrame) -> DataFrame:
     """Users on both sides whose mapped statuses are both known and differ."""
     return reconciled.where(F.col("mismatched_status") != F.lit(vocab.ABSENT_LABEL)).select(

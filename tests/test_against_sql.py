@@ -12,6 +12,7 @@ import pytest
 from ledgerlint.jobs import end_to_end, history, quality
 from ledgerlint.jobs import reconciliation as rec
 from ledgerlint.plans import issue_table, reconciliation, staging
+from ledgerlint.sources.warehouse import Warehouse, workspace_for
 
 from oracle import compare
 
@@ -89,3 +90,15 @@ def test_matches_sql_in_order(spark, odd_dir, name):
 def test_small_scale_matches(spark, small_dir):
     ok, msg = compare(rec.categorize_issues(spark, small_dir), small_dir, issue_table.CATEGORIZE_ISSUES_SQL)
     assert ok, msg
+
+
+def test_full_run_publishes_its_checks(spark, odd_dir):
+    end_to_end.run_subscription_reconciliation(spark, odd_dir)
+    wh = Warehouse(spark, workspace_for(spark, odd_dir, "full_run"))
+    for name, sql in {
+        "existence_check": rec.CHECK_EXISTENCE_SQL,
+        "status_check": reconciliation.CHECK_STATUS_AGREEMENT_SQL,
+        "timing_check": reconciliation.CHECK_TIMING_SQL,
+    }.items():
+        ok, msg = compare(wh.read("audit", name), odd_dir, sql)
+        assert ok, f"{name}: {msg}"
