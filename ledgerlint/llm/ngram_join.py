@@ -28,6 +28,9 @@ SIMILAR_PERCENT = 85
 # Sets in one side of a tile.
 TILE_SETS = 2000
 
+# Texts whose number fits into the 12 bits beside a 52-bit hash.
+_NUMBERED = 1 << 12
+
 _BAND_GROWTH = 1.7
 _LINKS = "a bigint, b bigint"
 
@@ -37,6 +40,10 @@ def ngram_sets(texts: pa.Array, n: int = NGRAM) -> tuple[np.ndarray, np.ndarray]
 
     A text of fewer words has its whole word sequence as its only n-gram, a text without words none.
     """
+    if len(texts) > _NUMBERED:
+        some = [ngram_sets(texts.slice(i, _NUMBERED), n) for i in range(0, len(texts), _NUMBERED)]
+        sizes = np.concatenate([np.diff(bounds) for _, bounds in some])
+        return np.concatenate([grams for grams, _ in some]), np.append(0, np.cumsum(sizes))
     words = hashed_words(texts, lower=True)
     counts = np.diff(words.bounds)
     grams = runs_hash(words.ids, n)
