@@ -2,42 +2,35 @@
 
 A byte is eight yes-or-no decisions. For each decision a tree of contexts, the bytes before it, keeps
 how often it went either way; every node's Krichevsky-Trofimov estimate is mixed with what its longer
-contexts say, weighted by how well each would have coded the training text. The counts come from all
-training documents by one aggregation; the tree is as deep as its bounded size allows.
+contexts say, weighted by how well each would have coded the training text. The tree is never in one
+place: contexts that end in the same three bytes form a subtree, and tasks sum up whole subtrees. What
+lies above these is summed up decision by decision, and the mixture is then carried back down to them.
 """
 
 from __future__ import annotations
 
 import math
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint.llm.text import hashed_words, mix, slices, written
+from ledgerlint.llm.text import hashed_words, slices, written
 from ledgerlint.sources.tables import read_table
 
 DEPTH = 5
 
-# Most contexts with their next byte that reach the driver and every worker, at 12 bytes each; if
-# a corpus has more, all contexts are cut by a byte. Two-byte contexts always fit.
-MAX_CONTEXTS = 1 << 24
+# Bytes that the contexts of a subtree share. There are at most 2**24 subtrees, so what lies above them
+# stays bounded for each decision, however large the corpus is.
+SHARED_BYTES = 3
 
-GROUP_BYTES = 16 << 20
-
-
-class Tree(NamedTuple):
-    """``keys``: contexts with a next byte, hashed to slots; ``logs``: log10 probability of that byte.
-    ``nodes`` and ``ones``: decisions in contexts of each depth, and the chance of a 1 in a text whose
-    longer context is new."""
+# Contexts with their next byte that a task sums up at once, on average.
+TASK_CONTEXTS = 1 << 19
 
-    depth: int
-    keys: np.ndarray
-    logs: np.ndarray
-    nodes: list[np.ndarray]
-    ones: list[np.ndarray]
+GROUP_BYTES = 16 << 20
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -46,96 +39,94 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
 
 
-def _slots(keys: np.ndarray, size: int) -> np.ndarray:
-    return (mix(keys) & np.uint64(size - 1)).astype(np.int64)
-
+def decisions(keys: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The eight decisions of each key's last byte: an order of the keys, their nodes in it, and which way they went.
 
-def build_tree(keys: np.ndarray, counts: np.ndarray, depth: int) -> Tree:
-    """``keys``: depth context bytes, oldest first, and the next byte, as one number; each once."""
-    keys = keys.astype(np.uint64)
-    symbols, logs = keys & np.uint64(255), np.zeros(len(keys))
-    nodes, ones = [[] for _ in range(depth + 1)], [[] for _ in range(depth + 1)]
+    A node is named by the bits decided before and the context, latest byte first, so that the node of a
+    context without its oldest byte is the name without its last byte.
+    """
+    symbols, context = keys & np.uint64(255), np.zeros(len(keys), np.uint64)
+    for i in range(1, depth + 1):
+        context = (context << np.uint64(8)) | ((keys >> np.uint64(8 * i)) & np.uint64(255))
     for bit in range(8):
-        prefix = np.uint64(1 << bit) | (symbols >> np.uint64(8 - bit))
-        went = ((symbols >> np.uint64(7 - bit)) & np.uint64(1)).astype(bool)
-        at, where, n0, n1 = [None] * (depth + 1), [None] * (depth + 1), [None] * (depth + 1), [None] * (depth + 1)
-        source = ((keys >> np.uint64(8)) << np.uint64(8)) | prefix
-        zero, one = np.where(went, 0, counts), np.where(went, counts, 0)
-        for d in range(depth, -1, -1):  # a context of d bytes is the end of one of d + 1
-            at[d], where[d] = np.unique(source & np.uint64((1 << (8 * d + 8)) - 1), return_inverse=True)
-            n0[d], n1[d] = (np.bincount(where[d], x, len(at[d])) for x in (zero, one))
-            source, zero, one = at[d], n0[d], n1[d]
-        below, own_share = None, [None] * (depth + 1)
-        for d in range(depth, -1, -1):
-            estimate = _log_gamma(n0[d] + 0.5) + _log_gamma(n1[d] + 0.5) - _log_gamma(n0[d] + n1[d] + 1) - math.log(math.pi)
-            if d == depth:
-                below, own_share[d] = estimate, np.ones(len(estimate))
-            else:
-                both = np.logaddexp(estimate, below) - math.log(2)
-                own_share[d] = np.exp(estimate - math.log(2) - both)
-                below = both
-            if d:
-                below = np.bincount(where[d - 1], below, len(at[d - 1]))
-        so_far, rest = np.zeros(1), np.ones(1)
-        for d in range(depth + 1):
-            if d:
-                so_far, rest = so_far[where[d - 1]], rest[where[d - 1]]
-            so_far = so_far + rest * own_share[d] * (n1[d] + 0.5) / (n0[d] + n1[d] + 1)
-            rest = rest * (1 - own_share[d])
-            nodes[d].append(at[d])
-            ones[d].append((so_far + rest / 2).astype(np.float32))
-        chance = (so_far + rest / 2)[where[depth]]
-        logs += np.log10(np.where(went, chance, 1 - chance))
-    order = [np.argsort(np.concatenate(x)) for x in nodes]
-    size = 1 << max(4, int(2 * len(keys)).bit_length())
-    table, values = np.zeros(size, np.uint64), np.zeros(size, np.float32)
-    slot, left = _slots(keys, size), np.arange(len(keys))
-    while len(left):  # each free slot takes one of the keys that want it; the others move on
-        free = left[table[slot[left]] == 0]
-        table[slot[free]] = keys[free] + np.uint64(1)
-        left = left[table[slot[left]] != keys[left] + np.uint64(1)]
-        slot[left] = (slot[left] + 1) & (size - 1)
-    at = _slots(keys, size)
-    wrong = np.flatnonzero(table[at] != keys + np.uint64(1))
-    while len(wrong):
-        at[wrong] = (at[wrong] + 1) & (size - 1)
-        wrong = wrong[table[at[wrong]] != keys[wrong] + np.uint64(1)]
-    values[at] = logs
-    pick = lambda xs: [np.concatenate(x)[o] for x, o in zip(xs, order, strict=True)]
-    return Tree(depth, table, values, pick(nodes), pick(ones))
-
-
-def byte_logs(tree: Tree, keys: np.ndarray) -> np.ndarray:
-    """log10 of the probability of each key's last byte after its others."""
-    size = len(tree.keys)
-    at, out = _slots(keys, size), np.zeros(len(keys), np.float32)
-    left = np.arange(len(keys))
-    new = []
-    while len(left):
-        held = tree.keys[at[left]]
-        hit = held == keys[left] + np.uint64(1)
-        out[left[hit]] = tree.logs[at[left[hit]]]
-        new.append(left[held == 0])
-        left = left[~hit & (held != 0)]
-        at[left] = (at[left] + 1) & (size - 1)
-    new = np.concatenate([np.zeros(0, np.int64), *new])
-    total = np.zeros(len(new))
-    symbols = keys[new] & np.uint64(255)
-    for bit in range(8):  # a context or byte not met in training: the longest known context decides
-        node = ((keys[new] >> np.uint64(8)) << np.uint64(8)) | np.uint64(1 << bit) | (symbols >> np.uint64(8 - bit))
-        chance, open_ = np.full(len(new), 0.5), np.arange(len(new))
-        for d in range(tree.depth, -1, -1):
-            if not len(open_) or not len(tree.nodes[d]):
-                continue
-            want = node[open_] & np.uint64((1 << (8 * d + 8)) - 1)
-            i = np.minimum(np.searchsorted(tree.nodes[d], want), len(tree.nodes[d]) - 1)
-            known = tree.nodes[d][i] == want
-            chance[open_[known]] = tree.ones[d][i[known]]
-            open_ = open_[~known]
-        went = ((symbols >> np.uint64(7 - bit)) & np.uint64(1)).astype(bool)
-        total += np.log10(np.where(went, chance, 1 - chance))
-    out[new] = total
-    return out
+        nodes = ((np.uint64(1 << bit) | (symbols >> np.uint64(8 - bit))) << np.uint64(8 * depth)) | context
+        order = np.argsort(nodes)
+        yield order, nodes[order], ((symbols[order] >> np.uint64(7 - bit)) & np.uint64(1)).astype(bool)
+
+
+def climb(nodes: np.ndarray, sums: list[np.ndarray], levels: int, deepest: bool) -> tuple[np.ndarray, list[np.ndarray], list]:
+    """Sums sorted nodes up to contexts that are shorter by a byte on each level.
+
+    ``sums``: how often a node's decision went to 0 and to 1, and the log of the probability that the node
+    gives to all of them. With ``deepest`` the first level has the full contexts. Returns the nodes of the
+    last level with their sums, and for ``descend`` each level's places, own weights and estimates.
+    """
+    passed = []
+    for level in range(levels):
+        longest = deepest and level == 0
+        nodes = nodes if longest else nodes >> np.uint64(8)
+        new = np.append(True, nodes[1:] != nodes[:-1])
+        first = np.flatnonzero(new)
+        nodes, (n0, n1, below) = nodes[first], (np.add.reduceat(x, first) for x in sums)
+        estimate = _log_gamma(n0 + 0.5) + _log_gamma(n1 + 0.5) - _log_gamma(n0 + n1 + 1) - math.log(math.pi)
+        both = estimate if longest else np.logaddexp(estimate, below) - math.log(2)
+        own = np.ones(len(nodes)) if longest else np.exp(estimate - math.log(2) - both)
+        passed.append((np.cumsum(new) - 1, own, (n1 + 0.5) / (n0 + n1 + 1)))
+        sums = [n0, n1, both]
+    return nodes, sums, passed
+
+
+def descend(passed: list, so_far: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Carries the chance of a 1, and the weight left to longer contexts, from the last level of ``climb`` to its first nodes."""
+    for where, own, chance in reversed(passed):
+        so_far, rest = (so_far + rest * own * chance)[where], (rest * (1 - own))[where]
+    return so_far, rest
+
+
+def byte_logs(contexts: DataFrame, depth: int) -> DataFrame:
+    """log10 of the probability of each key's last byte after its others, by a tree of all keys.
+
+    ``contexts`` has each key once, as made by ``context_keys``, and its count ``n`` in the training text.
+    Keys with a count of 0 teach nothing. Returns key and log.
+    """
+    shared = min(SHARED_BYTES, depth)
+    tasks = max(1, math.ceil(contexts.count() / TASK_CONTEXTS))
+    ending = F.shiftright("key", 8).bitwiseAND(F.lit((1 << (8 * shared)) - 1))
+    dealt = contexts.select(F.pmod(F.xxhash64(ending), F.lit(tasks)).alias("task"), "key", F.col("n").cast("double").alias("n"))
+
+    def subtrees(table: pa.Table) -> Iterator[tuple]:
+        keys, n = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
+        for order, nodes, went in decisions(keys, depth):
+            sums = [np.where(went, 0, n[order]), np.where(went, n[order], 0), np.zeros(len(n))]
+            yield order, went, *climb(nodes, sums, depth - shared + 1, deepest=True)
+
+    def summed(table: pa.Table) -> pa.Table:
+        found = [(nodes, *sums) for _, _, nodes, sums, _ in subtrees(table)]
+        nodes, n0, n1, log = (np.concatenate(x) for x in zip(*found, strict=True))
+        task = np.full(len(nodes), table["task"][0].as_py())
+        decided = (nodes >> np.uint64(8 * shared)).view(np.int64)
+        return pa.table({"task": task, "decided": decided, "node": nodes.view(np.int64), "n0": n0, "n1": n1, "log": log})
+
+    def mixed(table: pa.Table) -> pa.Table:
+        table = table.sort_by("node")
+        roots, _, passed = climb(table["node"].to_numpy().view(np.uint64), [table[c].to_numpy() for c in ("n0", "n1", "log")], shared, deepest=False)
+        so_far, rest = descend(passed, np.zeros(len(roots)), np.ones(len(roots)))
+        return pa.table({"task": table["task"], "node": table["node"], "so_far": so_far, "rest": rest})
+
+    def finished(table: pa.Table, above: pa.Table) -> pa.Table:
+        above = above.sort_by("node")
+        known, so_far, rest = (above[c].to_numpy() for c in ("node", "so_far", "rest"))
+        logs = np.zeros(table.num_rows)
+        for order, went, nodes, _, passed in subtrees(table):
+            at = np.searchsorted(known, nodes.view(np.int64))
+            chance, _ = descend(passed, so_far[at], rest[at])
+            logs[order] += np.log10(np.where(went, chance, 1 - chance))
+        return pa.table({"key": table["key"], "log": logs.astype(np.float32)})
+
+    layout = "task bigint, decided bigint, node bigint, n0 double, n1 double, log double"
+    above = dealt.groupBy("task").applyInArrow(summed, layout)
+    above = above.groupBy("decided").applyInArrow(mixed, "task bigint, node bigint, so_far double, rest double")
+    return dealt.groupBy("task").cogroup(above.groupBy("task")).applyInArrow(finished, "key bigint, log float")
 
 
 def context_keys(texts: list[str], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -169,7 +160,6 @@ def score_documents(documents: DataFrame, held_out: str, depth: int = DEPTH) ->
     text's probability. Null and empty texts are one end. Only doc_id, text and ``held_out`` are
     read; a null ``held_out`` counts as false. With no training text each byte costs eight bits.
     """
-    spark = documents.sparkSession
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, math.ceil(size / GROUP_BYTES))
     texts = documents.select(
@@ -188,9 +178,10 @@ def score_documents(documents: DataFrame, held_out: str, depth: int = DEPTH) ->
                 ids, where = np.unique(found.ids, return_inverse=True)
                 words.append(ids)
                 word_counts.append(np.bincount(where, weight, len(ids)))
-                ids, n = np.unique(context_keys(some.filter(pa.array(use))["text"].to_pylist(), depth)[0], return_counts=True)
+                found, bounds = context_keys(some["text"].to_pylist(), depth)
+                ids, where = np.unique(found, return_inverse=True)
                 keys.append(ids)
-                key_counts.append(n)
+                key_counts.append(np.bincount(where, np.repeat(use, np.diff(bounds)).astype(float), len(ids)))
         words, word_counts = _summed(words, word_counts)
         keys, key_counts = _summed(keys, key_counts)
         part = np.full(len(words) + len(keys), table["part"][0].as_py())
@@ -211,17 +202,15 @@ def score_documents(documents: DataFrame, held_out: str, depth: int = DEPTH) ->
     n_tokens, distinct = n_words + ends, distinct + (ends > 0)
 
     contexts = written(counts.filter("not is_word").groupBy("key").agg(F.sum("n").alias("n")), "contexts")
-    while contexts.count() > MAX_CONTEXTS and depth > 2:
-        depth -= 1
-        shorter = F.col("key").bitwiseAND(F.lit((1 << (8 * depth + 8)) - 1))
-        contexts = written(contexts.groupBy(shorter.alias("key")).agg(F.sum("n").alias("n")), "contexts")
-    rows = contexts.toArrow()
-    tree = build_tree(rows["key"].to_numpy(), rows["n"].to_numpy().astype(float), depth)
-    shared = spark.sparkContext.broadcast(tree)
+    logs = written(byte_logs(contexts, depth), "byte-logs")
 
     def scored(table: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known["key"].to_numpy().view(np.uint64))
-        keys, seen = known["key"].to_numpy().view(np.uint64)[order], known["n"].to_numpy()[order]
+        tables = []
+        for is_word in (True, False):
+            some = known.filter(pc.equal(known["is_word"], is_word))
+            order = np.argsort(some["key"].to_numpy().view(np.uint64))
+            tables.append((some["key"].to_numpy().view(np.uint64)[order], some["value"].to_numpy()[order]))
+        (keys, seen), (contexts, logs) = tables
         norm = math.log10(n_tokens + distinct + 1)
         out = []
         for batch in table.to_batches():
@@ -229,7 +218,8 @@ def score_documents(documents: DataFrame, held_out: str, depth: int = DEPTH) ->
                 found = hashed_words(some["text"], lower=True)
                 count = seen[np.searchsorted(keys, found.ids)] if len(keys) else np.zeros(0)
                 sums = lambda x, b: np.diff(np.append(0.0, np.cumsum(x, dtype=float))[b])
-                logs, bounds = context_keys(some["text"].to_pylist(), shared.value.depth)
+                found_contexts, bounds = context_keys(some["text"].to_pylist(), depth)
+                ids, where = np.unique(found_contexts, return_inverse=True)
                 out.append(
                     pa.table(
                         {
@@ -239,15 +229,17 @@ def score_documents(documents: DataFrame, held_out: str, depth: int = DEPTH) ->
                             "n_known": (sums(count > 0, found.bounds) + (ends > 0)).astype(np.int64),
                             "train_tokens": np.full(some.num_rows, n_tokens),
                             "base_score": sums(np.log10(count + 1) - norm, found.bounds) + math.log10(ends + 1) - norm,
-                            "score": sums(byte_logs(shared.value, logs), bounds),
+                            "score": sums(logs[np.searchsorted(contexts, ids)][where], bounds),
                         }
                     )
                 )
         return pa.concat_tables(out) if out else pa.table({k: pa.array([], t) for k, t in _SCORES.items()})
 
-    words = counts.filter("is_word").select("part", "key").join(totals, "key").select("part", "key", "n")
+    values = totals.select(F.lit(True).alias("is_word"), "key", F.col("n").alias("value"))
+    values = values.unionByName(logs.select(F.lit(False).alias("is_word"), "key", F.col("log").cast("double").alias("value")))
+    known = counts.select("part", "is_word", "key").join(values, ["is_word", "key"])
     layout = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return texts.groupBy("part").cogroup(words.groupBy("part")).applyInArrow(scored, layout)
+    return texts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(scored, layout)
 
 
 _SCORES = {
