@@ -27,8 +27,7 @@ class Limits(NamedTuple):
     words_for_words: int = 150
 
 
-# Languages that get a reference of their own, the most frequent first, and common words in each.
-LANGUAGES = 256
+# Common words of each language that are counted one by one.
 COMMON_WORDS = 24
 
 # What to take out of a text to leave upper case, digits, ASCII punctuation, and the rest beyond
@@ -80,11 +79,9 @@ def text_measures(documents: DataFrame) -> DataFrame:
     )
 
 
-def common_words(documents: DataFrame, languages: int = LANGUAGES, words: int = COMMON_WORDS) -> DataFrame:
-    """The most common words of each of the most frequent languages, found by a mergeable sketch."""
-    counted = documents.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(languages)
-    each = documents.join(F.broadcast(counted.select("lang")), "lang")
-    each = each.select("lang", F.explode_outer(F.array_remove(F.split("text", SEPARATORS), "")).alias("word"))
+def common_words(documents: DataFrame, words: int = COMMON_WORDS) -> DataFrame:
+    """The most common words of each language, found by a mergeable sketch."""
+    each = documents.filter("lang is not null").select("lang", F.explode_outer(F.array_remove(F.split("text", SEPARATORS), "")).alias("word"))
     top = each.groupBy("lang").agg(F.expr(f"approx_top_k(word, {words}, 4096)").alias("top"))
     return top.select("lang", F.sort_array(F.transform("top", lambda x: x["item"])).alias("common"))
 
@@ -107,7 +104,7 @@ def judge_quality(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
     documents of a language that pass the base rules. A distance is null, and not held against the
     document, where the text is too short for it or its language is null or has no reference.
     """
-    common = F.broadcast(common_words(documents))  # at most LANGUAGES rows
+    common = written(common_words(documents), "common-words")  # once written, its size decides how it is joined
     measured = text_measures(documents).join(common, "lang", "left")
     n = F.size("words")
     measured = measured.withColumn("found", F.transform("common", lambda w: n - F.size(F.array_remove("words", w))))
@@ -125,7 +122,7 @@ def judge_quality(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
         mean("characters", len(CHARACTER_CLASSES)).alias("usual_characters"),
         mean("common", COMMON_WORDS + 1).alias("usual_common"),
     )
-    judged = measured.join(F.broadcast(usual), "lang", "left")
+    judged = measured.join(written(usual, "usual-shares"), "lang", "left")
     size = F.size("common")
     rest = lambda c: F.concat(c, F.array(1 - F.aggregate(c, F.lit(0.0), lambda a, x: a + x)))
     by_characters = jensen_shannon(rest("characters"), rest("usual_characters"))
