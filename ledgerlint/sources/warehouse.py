@@ -160,14 +160,17 @@ class Warehouse:
         """Append committed batches (with the ``commit`` holding each) to the ledger, after their data."""
         ledger_rows.coalesce(1).write.mode("append").parquet(f"{self.location(namespace, name)}/{_LEDGER}")
 
-    def read_committed(self, namespace: str, name: str, batch_col: str, ledger_of: str | None = None) -> DataFrame:
+    def read_committed(
+        self, namespace: str, name: str, batch_col: str, ledger_of: str | None = None, merge_columns: bool = False
+    ) -> DataFrame:
         """Rows of every committed batch, each batch from the first commit that recorded it.
 
         ``ledger_of`` names the table whose ledger lists the batches (default: this one).
-        The ledger holds one row per batch, so the semi join broadcasts it.
+        The ledger holds one row per batch, so the semi join broadcasts it. With
+        ``merge_columns`` the result has the columns of all commits.
         """
         ledger = self.committed_batches(namespace, ledger_of or name)
-        data = self.spark.read.parquet(f"{self.location(namespace, name)}/data")
+        data = self.spark.read.option("mergeSchema", merge_columns).parquet(f"{self.location(namespace, name)}/data")
         if ledger is None:
             return data.where(F.lit(False)).drop("commit")
         first = ledger.groupBy(batch_col).agg(F.min("commit").alias("commit"))

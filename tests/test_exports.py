@@ -244,3 +244,20 @@ def test_materialize_table_and_view(spark, workspace):
     assert [tuple(r) for r in wh.materialize(df, "core", "t").collect()] == [(1, "a")]
     wh.materialize(df, "core", "t", kind="view")
     assert spark.sql("SELECT v FROM core__t").first()[0] == "a"
+
+
+def test_values_under_unexpected_headers_are_kept(spark, tmp_path, workspace, monkeypatch):
+    book = make_workbook({"internal_x": [["User ID", "Favourite Colour", "DW ID"], ["u1", "red", "x7"], ["u2", None, None]]})
+    files = spark.createDataFrame(
+        [(1, "a.xlsx", "xlsx", book), (2, "billing_b.csv", "csv", b"Customer ID,Shoe Size\nc1,42\n")],
+        "file_id bigint, file_name string, file_format string, content binary",
+    )
+    warehouse = Warehouse(spark, workspace)
+    ingest.load_export_files(spark, files, warehouse)
+    found = [r.other_columns for t in ("internal_subscriptions", "billing_subscriptions") for r in ingest.read_raw_loaded(warehouse, t).collect()]
+    assert {k: v for cells in found for k, v in cells.items() if k in ("favourite_colour", "shoe_size")} == {"favourite_colour": "red", "shoe_size": "42"}
+
+    files.write.parquet(f"{tmp_path}/export_files.parquet")
+    monkeypatch.setattr(ingest, "workspace_for", lambda *_: f"{workspace}-inferred")
+    report = {r.column_name: r.data_type for r in ingest.ingest_export_files_inferred(spark, str(tmp_path)).collect()}
+    assert report["favourite_colour"] == report["source_dw_id"] == "string"
