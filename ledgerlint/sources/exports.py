@@ -1,8 +1,8 @@
 """Spark jobs over a table of exported files (workbooks and CSV files held as bytes).
 
-Files are spread one per task with a hash repartition on the file key (a file
-cannot be split); each task decodes its files with ``mapInPandas`` and streams out
-Arrow batches. Only file keys and counts ever reach the driver.
+A file cannot be split, so parallelism comes from having many. Each task decodes its
+files with ``mapInPandas`` and streams out Arrow batches. Where the scan alone has too
+few tasks, files are first spread by a hash of their key. Only counts reach the driver.
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ from __future__ import annotations
 import os
 import posixpath
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from ledgerlint.functions.names import NameCollisionError, sanitized_names
+from ledgerlint.functions.names import NameCollisionError, sanitize_identifier, sanitized_names
 from ledgerlint.sources import delimited, workbooks
 
 BATCH_ROWS = 50_000
@@ -47,22 +49,29 @@ def workers_can_import_package(spark) -> None:
 
 
 def spread_files(files: DataFrame, key: str = "file_id", tasks_per_core: int = 4) -> DataFrame:
-    """Spread files over tasks by a hash of the file key: one file per task while
-    there are fewer files than ``tasks_per_core`` times the cluster's cores, a few
-    files per task beyond that (so a huge folder does not become as many tiny tasks).
+    """Make sure that every core gets files to decode.
 
-    An explicit partition count is kept by adaptive execution, which would
-    otherwise merge these few, small-looking rows (the bytes are one column) into one task.
+    A table or folder whose scan has at least a task per core is decoded in the scan's
+    own tasks, so no file's bytes are shuffled. A smaller one is spread by a hash of the
+    file key: one file per task up to ``tasks_per_core`` tasks per core. An explicit
+    partition count is kept by adaptive execution, which would otherwise merge these few,
+    small-looking rows (the bytes are one column) into one task.
     """
     spark = files.sparkSession
     workers_can_import_package(spark)
+    cores = max(spark.sparkContext.defaultParallelism, 1)
+    if files.select(key).rdd.getNumPartitions() >= cores:
+        return files
     n = files.select(key).count()
-    cap = max(spark.sparkContext.defaultParallelism * tasks_per_core, 1)
+    cap = cores * tasks_per_core
     return files.repartition(max(min(n, cap), 1), key)
 
 
 def _file_cells(file_id: int, file_name: str, fmt: str, content: bytes) -> Iterator[tuple]:
-    """Every cell of one file as a CELL_SCHEMA tuple, header cells (row 1) included; CSV fields as written."""
+    """Every cell of one file as a CELL_SCHEMA tuple, header cells (row 1) included; CSV fields as written.
+
+    A CSV record that is longer than the header gives its further non-empty fields without a header.
+    """
     if fmt == "xlsx":
         headers: dict[tuple[str, int], str] = {}
         try:
@@ -83,6 +92,9 @@ def _file_cells(file_id: int, file_name: str, fmt: str, content: bytes) -> Itera
         for n, rec in enumerate(records, start=2):
             for c, h in enumerate(header, start=1):
                 yield (file_id, file_name, fmt, sheet, n, c, h, rec[c - 1] if c <= len(rec) else None)
+            for c, v in enumerate(rec[len(header) :], start=len(header) + 1):
+                if v:
+                    yield (file_id, file_name, fmt, sheet, n, c, None, v)
 
 
 def _batches(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
@@ -118,71 +130,60 @@ def export_cells(files: DataFrame) -> DataFrame:
     return src.mapInPandas(_decode_cells, CELL_SCHEMA)
 
 
-def _file_rows(file_id: int, file_name: str, fmt: str, content: bytes, tables: dict[str, tuple[str, ...]]) -> Iterator[tuple]:
-    """Data rows of the table sheets of one file: (file_id, table, sheet, row, {sanitized header: text}).
+def sheet_table(sheet: str, file_format: str, tables: dict[str, str] | None) -> str | None:
+    """The table that a sheet or CSV file belongs to; None if it belongs to none.
 
-    Sheets that belong to no table are skipped. Rows without a non-empty cell are
-    skipped (a CSV field ``NA`` is not empty, though its value is NULL); two headers of a sheet sanitizing to one name fail the file.
+    ``tables`` maps a table's name to the start of its CSV files' names. A workbook sheet belongs to the
+    table of its own or its sanitized name. Without ``tables``, every sheet has a table of its sanitized name.
     """
-    headers: dict[str, dict[int, str]] = {}
-    names: dict[str, dict[int, str]] = {}
-    current: tuple[str, int] | None = None
-    values: dict[str, str] = {}
-    filled = False
-    for _, _, _, sheet, r, c, _, v in _file_cells(file_id, file_name, fmt, content):
+    if tables is None:
+        return sanitize_identifier(sheet)
+    if file_format == "csv":
+        return next((t for t, start in tables.items() if sheet.lower().startswith(start)), None)
+    return next((t for t in tables if t in (sheet, sanitize_identifier(sheet))), None)
+
+
+def _file_rows(
+    file_id: int, file_name: str, fmt: str, content: bytes, tables: dict[str, str] | None, headers: bool
+) -> Iterator[tuple]:
+    """Rows of the table sheets of one file as ROW_SCHEMA tuples; see ``export_rows``."""
+    for sheet, cells in groupby(_file_cells(file_id, file_name, fmt, content), key=itemgetter(3)):
         table = sheet_table(sheet, fmt, tables)
         if table is None:
             continue
-        if (sheet, r) != current:
-            if filled:
-                yield (file_id, sheet_table(current[0], fmt, tables), current[0], current[1], values)
-            current, values, filled = (sheet, r), {}, False
-        if r == 1:
-            headers.setdefault(sheet, {})[c] = v
-            continue
-        if sheet not in names:
-            raw = headers.get(sheet, {})
-            cols = sorted(raw)
+        names: dict[int, str] = {}
+        for row, row_cells in groupby(cells, key=itemgetter(4)):
+            texts = {cell[5]: cell[7] for cell in row_cells if cell[7]}
             try:
-                names[sheet] = dict(zip(cols, sanitized_names([raw[k] for k in cols])))
+                if row == 1:
+                    names = dict(zip(texts, sanitized_names(list(texts.values()))))
+                for c in texts:
+                    if c not in names:
+                        names[c] = f"unnamed_{c - 1}"
+                        sanitized_names(list(names.values()))
             except NameCollisionError as exc:
                 raise NameCollisionError(f"{file_name}, sheet {sheet!r}: {exc}") from exc
-        if v:
-            filled = True
-            if c in names[sheet] and (fmt != "csv" or delimited.as_null(v) is not None):
-                values[names[sheet][c]] = v
-    if filled:
-        yield (file_id, sheet_table(current[0], fmt, tables), current[0], current[1], values)
-
-
-def export_rows(files: DataFrame, tables: dict[str, tuple[str, ...]]) -> DataFrame:
-    """Data rows of the sheets and CSV files that belong to a table, as maps from
-    sanitized header to text.
-
-    ``tables`` maps a table name to the name fragments that mark its sheets (for CSV
-    files, file-name prefixes). Map-only: no shuffle beyond spreading the files.
-    Empty cells (and ``NA`` in CSV files) are absent from the map, so they read
-    back as NULL.
+            if texts and (row > 1 or headers):
+                # NA is a text in workbooks, and a header may have any name
+                as_value = delimited.as_null if fmt == "csv" and row > 1 else str
+                yield (file_id, table, sheet, row, {names[c]: v for c, v in texts.items() if as_value(v) is not None})
+
+
+def export_rows(files: DataFrame, tables: dict[str, str] | None = None, headers: bool = False) -> DataFrame:
+    """Rows of the sheets and CSV files that belong to a table, as maps from sanitized header to text.
+
+    ``tables`` is read as by ``sheet_table``; other sheets are skipped. Row 1 is the header, and listed
+    only with ``headers``. A column with values but an empty header cell is ``unnamed_N``, N being its
+    0-based position. Rows without a non-empty cell are skipped (a CSV field ``NA`` is not empty, though
+    its value is NULL); two headers of a sheet sanitizing to one name fail the job. Empty cells (and ``NA``
+    in CSV files) are absent from the map, so they read back as NULL.
     """
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for fid, name, fmt, content in zip(pdf["file_id"], pdf["file_name"], pdf["file_format"], pdf["content"]):
-                rows = _file_rows(int(fid), name, fmt, bytes(content), tables)
+                rows = _file_rows(int(fid), name, fmt, bytes(content), tables, headers)
                 yield from _batches(rows, ["file_id", "table_name", "sheet_name", "row_number", "cells"])
 
     src = spread_files(files.select("file_id", "file_name", "file_format", "content"))
     return src.mapInPandas(decode, ROW_SCHEMA)
-
-
-def sheet_table(sheet: str, file_format: str, names: dict[str, tuple[str, ...]]) -> str | None:
-    """The raw table a sheet (or CSV file) belongs to, by its name; None for other sheets.
-
-    A fragment matches a workbook sheet whose name contains it, or a CSV file whose
-    name starts with it; the empty fragment matches everything.
-    """
-    s = sheet.lower()
-    for table, prefixes in names.items():
-        if any(s.startswith(p.lower()) if file_format == "csv" else (p.lower() in s) for p in prefixes):
-            return table or sheet
-    return None

@@ -40,8 +40,7 @@ def read_workbooks(spark: SparkSession, path: str, sheets: Sequence[str] | None
             "content",
         )
     )
-    wanted = {s: (s,) for s in sheets} if sheets else None
-    rows = export_rows(files, wanted or {"": ("",)})
+    rows = export_rows(files, {s: s for s in sheets} if sheets else None, headers=True)
     # Sheet names and their column names are the only values collected.
     layout: dict[str, set[str]] = {}
     for r in rows.select("sheet_name", F.explode(F.map_keys("cells")).alias("c")).distinct().collect():
@@ -51,7 +50,7 @@ def read_workbooks(spark: SparkSession, path: str, sheets: Sequence[str] | None
         if missing:
             raise MissingSheetError(f"sheets {missing} are in no workbook under {path}")
     return {
-        name: rows.where(F.col("sheet_name") == F.lit(name)).select(
+        name: rows.where((F.col("sheet_name") == F.lit(name)) & (F.col("row_number") > 1)).select(
             *[F.col("cells")[c].alias(c) for c in sorted(cols)]
         )
         for name, cols in layout.items()

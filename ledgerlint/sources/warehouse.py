@@ -145,7 +145,9 @@ class Warehouse:
                 return None
             raise
 
-    def append_commit(self, df: DataFrame, namespace: str, name: str, commit: str | None = None) -> str:
+    def append_commit(
+        self, df: DataFrame, namespace: str, name: str, commit: str | None = None, partition_by: Iterable[str] = ()
+    ) -> str:
         """Append rows as one new commit folder of a table; returns the commit id.
 
         Nothing becomes visible to ``read_committed`` until the commit's batches are
@@ -153,7 +155,8 @@ class Warehouse:
         committed data is never rewritten.
         """
         commit = commit or _new_version()
-        df.write.mode("errorifexists").parquet(f"{self.location(namespace, name)}/data/commit={commit}")
+        writer = df.write.mode("errorifexists").partitionBy(*partition_by)
+        writer.parquet(f"{self.location(namespace, name)}/data/commit={commit}")
         return commit
 
     def record_batches(self, ledger_rows: DataFrame, namespace: str, name: str) -> None:

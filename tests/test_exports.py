@@ -247,7 +247,7 @@ def test_materialize_table_and_view(spark, workspace):
 
 
 def test_values_under_unexpected_headers_are_kept(spark, tmp_path, workspace, monkeypatch):
-    book = make_workbook({"internal_x": [["User ID", "Favourite Colour", "DW ID"], ["u1", "red", "x7"], ["u2", None, None]]})
+    book = make_workbook({"internal_subscriptions": [["User ID", "Favourite Colour", "DW ID"], ["u1", "red", "x7"], ["u2", None, None]]})
     files = spark.createDataFrame(
         [(1, "a.xlsx", "xlsx", book), (2, "billing_b.csv", "csv", b"Customer ID,Shoe Size\nc1,42\n")],
         "file_id bigint, file_name string, file_format string, content binary",
@@ -261,3 +261,53 @@ def test_values_under_unexpected_headers_are_kept(spark, tmp_path, workspace, mo
     monkeypatch.setattr(ingest, "workspace_for", lambda *_: f"{workspace}-inferred")
     report = {r.column_name: r.data_type for r in ingest.ingest_export_files_inferred(spark, str(tmp_path)).collect()}
     assert report["favourite_colour"] == report["source_dw_id"] == "string"
+
+
+FILES = "file_id bigint, file_name string, file_format string, content binary"
+
+
+def test_no_value_of_an_export_is_lost(spark, workspace):
+    """Cells under empty headers and CSV fields beyond the header are kept; other sheets are not loaded."""
+    book = make_workbook(
+        {"Internal Subscriptions": [["user_id", None, "plan"], ["u1", "kept", "TRIAL", "far"]], "internal_notes": [["user_id"], ["no user"]]}
+    )
+    files = spark.createDataFrame([(1, "a.xlsx", "xlsx", book), (2, "billing_b.csv", "csv", b"customer_id,,status\nc1,x,active,extra,,NA\n")], FILES)
+    warehouse = Warehouse(spark, workspace)
+    counts = {tuple(r) for r in ingest.load_export_files(spark, files, warehouse).collect()}
+    assert counts == {(1, "internal_subscriptions", 1), (2, "billing_subscriptions", 1)}
+    (user,) = ingest.read_raw_loaded(warehouse, "internal_subscriptions").collect()
+    assert (user["user_id"], user["plan"], user["other_columns"]) == ("u1", "TRIAL", {"unnamed_1": "kept", "unnamed_3": "far"})
+    (customer,) = ingest.read_raw_loaded(warehouse, "billing_subscriptions").collect()
+    assert (customer["status"], customer["other_columns"]) == ("active", {"unnamed_1": "x", "unnamed_3": "extra"})
+
+
+def test_sheets_of_any_header_become_tables(spark, workspace):
+    from ledgerlint.plans import sheet_tables
+
+    first = make_workbook({" Stock List": [["Item", None, "Sold On", "dw_id"], ["007", "NA", None, "x"], ["  ", "b"]], "Empty": [["Only Header"]]})
+    second = make_workbook({"stock list": [["item ", "Price ($)"], ["007", ("num", "2.50")], [None, None], ["007"]]})
+    warehouse = Warehouse(spark, workspace)
+    for names in ([(1, first)], [(1, first), (2, second)], [(1, first), (2, second)]):  # a file counts once
+        sheet_tables.load_sheets(spark.createDataFrame([(i, f"{i}.xlsx", "xlsx", book) for i, book in names], FILES), warehouse)
+    assert {tuple(r) for r in sheet_tables.column_report(warehouse).collect()} == {
+        ("stock_list", "item", 4, 4, 2),
+        ("stock_list", "unnamed_1", 4, 2, 2),
+        ("stock_list", "sold_on", 4, 0, 0),
+        ("stock_list", "dw_id", 4, 1, 1),
+        ("stock_list", "price_", 4, 1, 1),
+        ("empty", "only_header", 0, 0, 0),
+    }
+    stock = sheet_tables.read_sheet_table(warehouse, "stock_list")
+    assert {(r["item"], r["unnamed_1"], r["price_"], r["source_dw_id"]) for r in stock.collect()} == {
+        ("007", "NA", None, "x"), ("  ", "b", None, None), ("007", None, "2.5", None), ("007", None, None, None)
+    }
+    assert len({r["dw_id"] for r in stock.collect()}) == 4 and sheet_tables.read_sheet_table(warehouse, "empty").count() == 0
+
+
+def test_colliding_headers_load_no_sheet(spark, workspace):
+    from ledgerlint.plans import sheet_tables
+
+    book = make_workbook({"fine": [["a"], ["1"]], "notes": [["unnamed_1", None], ["1", "2"]]})
+    with pytest.raises(Exception, match="collide"):
+        sheet_tables.load_sheets(spark.createDataFrame([(1, "a.xlsx", "xlsx", book)], FILES), Warehouse(spark, workspace))
+    assert Warehouse(spark, workspace).committed_batches(sheet_tables.SHEETS, sheet_tables.LOADS) is None
