@@ -100,3 +100,18 @@ def read_csv_inferred(spark: SparkSession, path: str, na_values: Sequence[str] =
     nulls = [v for v in na_values]
     cleaned = text.select(*[F.when(~F.col(c).isin(nulls), F.col(c)).alias(c) for c in text.columns])
     return infer_types(cleaned)
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A CSV file or folder with a header, read with declared column types.
+
+    No type is guessed: a text column keeps each non-empty text exactly, with outer white space, quotes, line
+    breaks, leading zeros and words such as ``NA``; an empty field is NULL. A header with other names, or a
+    value that does not fit its type, fails the read.
+    """
+    return (
+        spark.read.schema(schema)
+        .options(header="true", enforceSchema="false", multiLine="true", lineSep="\n", escape='"', mode="FAILFAST")
+        .options(ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", nullValue="", emptyValue="")
+        .csv(path)
+    )

@@ -15,6 +15,13 @@ PLAN_MAPPING = "plan_mapping"
 STATUS_MAPPING = "status_mapping"
 ISSUE_CATALOGUE = "user_dq_issue_category"
 
+# Columns and types of the lookup files.
+LOOKUP_COLUMNS = {
+    PLAN_MAPPING: "billing_plan string, internal_plan string",
+    STATUS_MAPPING: "original_status string, mapped_status string",
+    ISSUE_CATALOGUE: "category string, dq_issue string, dq_issue_risk_level string, associated_columns string",
+}
+
 # Business columns of each raw export, in export order.
 INTERNAL_COLUMNS = ("user_id", "plan", "status", "start_date", "end_date", "last_updated")
 BILLING_COLUMNS = (

@@ -311,3 +311,41 @@ def test_colliding_headers_load_no_sheet(spark, workspace):
     with pytest.raises(Exception, match="collide"):
         sheet_tables.load_sheets(spark.createDataFrame([(1, "a.xlsx", "xlsx", book)], FILES), Warehouse(spark, workspace))
     assert Warehouse(spark, workspace).committed_batches(sheet_tables.SHEETS, sheet_tables.LOADS) is None
+
+
+def test_declared_types_keep_every_text(spark, workspace):
+    from ledgerlint.sources.csv_sink import write_csv
+    from ledgerlint.sources.files import read_csv_typed
+
+    texts = ["NA", "007", " a ", "true", 'say "x", y', "two\nlines", "dos\r\nlines", "old\rmac", "1.50", "\\", "'", "null", "é, ü", "#no comment", "\t", '"', "a\\\"b", "\r", "end\n"]
+    rows = [(t, i, u) for i, (t, u) in enumerate(zip(texts, texts[::-1]))] + [(None, None, "x"), ("", 1, "x")]
+    write_csv(spark.createDataFrame(rows, "a string, n int, b string"), f"{workspace}/typed.csv")
+    found = read_csv_typed(spark, f"{workspace}/typed.csv", "a string, n bigint, b string")
+    assert Counter(map(tuple, found.collect())) == Counter((a or None, n, b) for a, n, b in rows)
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv_typed(spark, f"{workspace}/typed.csv", "a string, m bigint, b string").collect()
+
+
+def test_lookup_files_become_tables(spark, workspace):
+    from pathlib import Path
+
+    texts = {
+        "plan_mapping": 'billing_plan,internal_plan\nPro Monthly,PRO_MONTHLY\n"a ""b"", c",007\n',
+        "status_mapping": "original_status,mapped_status\nactive,\n",
+        "user_dq_issue_category": 'category,dq_issue,dq_issue_risk_level,associated_columns\np1,x,NA,"plan,\nstatus"\n',
+    }
+    Path(workspace, "files").mkdir(parents=True)
+    for name, text in texts.items():
+        Path(workspace, "files", f"{name}.csv").write_text(text)
+    warehouse = Warehouse(spark, workspace)
+    for _ in range(2):  # loading again replaces the tables
+        rows = ingest.load_typed_lookups(spark, f"{workspace}/files", warehouse)
+    assert Counter((r["lookup"], *r["values"]) for r in rows.collect()) == Counter(
+        [
+            ("plan_mapping", "Pro Monthly", "PRO_MONTHLY"),
+            ("plan_mapping", 'a "b", c', "007"),
+            ("status_mapping", "active", None),
+            ("user_dq_issue_category", "p1", "x", "NA", "plan,\nstatus"),
+        ]
+    )
+    assert warehouse.read("mapping", "plan_mapping").count() == 2
