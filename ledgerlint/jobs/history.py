@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlint import vocab
-from ledgerlint.functions.timestamps import localize
+from ledgerlint.functions.timestamps import localize, parse_date, utc_to_local
 from ledgerlint.operators.audit import add_model_audit
+from ledgerlint.operators.lookups import map_vocabulary
 from ledgerlint.plans import reconciliation, staging, user_state
 from ledgerlint.plans.models import SubscriptionModels
 from ledgerlint.sources.tables import read_table
@@ -26,7 +27,12 @@ def subscription_state_history(spark: SparkSession, source_dir: str) -> DataFram
     time the greatest plan, then status, counts. They are combined before the shuffle,
     so a user brings at most one row per second to the window.
     """
-    states = read_table(spark, source_dir, vocab.INTERNAL).select(
+    return state_history(read_table(spark, source_dir, vocab.INTERNAL))
+
+
+def state_history(raw_internal: DataFrame) -> DataFrame:
+    """The stretches of unchanged plan and status of raw internal rows; see ``subscription_state_history``."""
+    states = raw_internal.select(
         "user_id", localize("last_updated").alias("valid_from"), F.struct("plan", "status").alias("state")
     )
     states = states.dropna(subset=["user_id", "valid_from"]).groupBy("user_id", "valid_from").agg(F.max("state").alias("state"))
@@ -59,6 +65,70 @@ def double_billed_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def charges_without_active_plan(
+    spark: SparkSession, source_dir: str, tolerance: int = vocab.TOLERANCE_SECONDS
+) -> DataFrame:
+    """Payments taken while the application showed the customer's subscription as not active.
+
+    A payment is excused if an active state holds at some moment within ``tolerance`` seconds of it. States
+    and payments are one sorted sequence per customer, so each payment finds its state and the latest active
+    one without being paired with others. Copies are removed before: a customer has at most one state and
+    one payment a second.
+    """
+    m = SubscriptionModels(spark, source_dir)
+    states = map_vocabulary(state_history(m.raw_internal), "status", m.status_mapping, "original_status", "mapped_status", out_col="mapped")
+    second = lambda time: F.timestamp_diff("SECOND", F.lit(vocab.ABSENT_TIMESTAMP).cast("timestamp_ntz"), time)
+    still_active = F.when(F.col("mapped") == vocab.ACTIVE, F.coalesce(second(F.col("valid_to")), F.lit(2**62)))
+    states = states.select(
+        F.col("user_id").alias("customer_id"),
+        second(F.col("valid_from")).alias("at"),
+        F.struct("plan", "status", "mapped", "valid_from").alias("state"),
+        still_active.alias("active_until"),
+    )
+    payments = m.raw_billing.select("customer_id", localize("current_period_start").alias("paid_at")).dropna().distinct()
+    events = states.unionByName(payments.withColumn("at", second(F.col("paid_at"))), allowMissingColumns=True)
+    until_now = Window.partitionBy("customer_id").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    until_soon = Window.partitionBy("customer_id").orderBy("at").rangeBetween(Window.unboundedPreceding, tolerance)
+    seen = events.select(
+        "customer_id",
+        "paid_at",
+        "at",
+        F.last("state", ignorenulls=True).over(until_now).alias("state"),
+        F.max("active_until").over(until_soon).alias("active_until"),
+    )
+    is_excused = F.coalesce(F.col("active_until") > F.col("at") - tolerance, F.lit(False))
+    charged = seen.where(F.col("paid_at").isNotNull() & (F.col("state.mapped") != vocab.ACTIVE) & ~is_excused)
+    return charged.select("customer_id", "paid_at", "state.plan", "state.status", "state.valid_from")
+
+
+def monthly_subscriber_movement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscribers who joined and left per month and plan, and how many there were then.
+
+    A user's first and last day are the application's, else the payment provider's. A month in which nobody
+    of a plan joined or left has no row.
+    """
+    detail = SubscriptionModels(spark, source_dir).reconciled_detail.where("user_id IS NOT NULL")
+    open_end = F.lit(vocab.OPEN_END_DATE).cast("date")
+    day = lambda own, billed: F.coalesce(
+        F.nullif(parse_date(own), open_end), F.nullif(F.to_date(utc_to_local(F.col(billed))), open_end)
+    )
+    users = detail.select(
+        "plan",
+        day("internal_start_date", "billing_current_period_start_timestamp").alias("first"),
+        day("internal_end_date", "billing_canceled_at_timestamp").alias("last"),
+    ).where("first IS NOT NULL")
+    left = F.when(F.col("last").isNotNull(), F.greatest("first", "last"))
+    moves = users.select("plan", F.explode(F.array(
+        F.struct(F.col("first").alias("day"), F.lit(1).alias("joined"), F.lit(0).alias("left")),
+        F.struct(left.alias("day"), F.lit(0).alias("joined"), F.lit(1).alias("left")),
+    )).alias("move")).select("plan", "move.*").dropna(subset=["day"])
+    months = moves.groupBy("plan", F.substring(F.col("day").cast("string"), 1, 7).alias("month")).agg(
+        F.sum("joined").alias("joined_users"), F.sum("left").alias("left_users")
+    )
+    so_far = Window.partitionBy("plan").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return months.withColumn("subscribers", F.sum(F.col("joined_users") - F.col("left_users")).over(so_far))
+
+
 def reconciliation_delta(spark: SparkSession, source_dir: str, earlier: str = EARLIER_RUN) -> DataFrame:
     """Users whose reconciliation class differs between the run of day ``earlier`` and a run over all rows.
 
@@ -121,3 +191,29 @@ FROM (SELECT * FROM early WHERE user_id IS NOT NULL) o FULL JOIN (SELECT * FROM
   ON o.user_id = n.user_id
 WHERE o.result IS DISTINCT FROM n.result
 """
+
+# Payments compared with every state of their customer.
+CHARGES_WITHOUT_ACTIVE_PLAN_SQL = f"""
+WITH h AS ({SUBSCRIPTION_STATE_HISTORY_SQL}),
+s AS (SELECT h.*, m.mapped_status AS mapped FROM h LEFT JOIN status_mapping m ON h.status = m.original_status),
+p AS (SELECT DISTINCT customer_id, {staging.SQL_LOCAL_TO_UTC.format(c="current_period_start")} AS paid_at FROM billing_subscriptions)
+SELECT p.customer_id, p.paid_at, s.plan, s.status, s.valid_from
+FROM p JOIN s ON p.customer_id = s.user_id AND s.valid_from <= p.paid_at AND (s.valid_to IS NULL OR p.paid_at < s.valid_to)
+WHERE s.mapped <> 'ACTIVE' AND NOT EXISTS (SELECT 1 FROM s a WHERE a.user_id = p.customer_id AND a.mapped = 'ACTIVE'
+  AND a.valid_from <= p.paid_at + INTERVAL 7200 SECOND AND (a.valid_to IS NULL OR a.valid_to > p.paid_at - INTERVAL 7200 SECOND))
+"""
+
+# First and last days per user, then running totals by month.
+MONTHLY_SUBSCRIBER_MOVEMENT_SQL = f"""
+WITH r AS ({reconciliation.RECONCILE_SQL}), s AS ({staging.STAGE_INTERNAL_SQL}), b AS ({staging.STAGE_BILLING_SQL}),
+d AS (SELECT r.plan,
+    coalesce(nullif({staging.SQL_DATE.format(c="s.start_date")}::DATE, DATE '9999-12-31'),
+      nullif((b.current_period_start_timestamp + INTERVAL 8 HOUR)::DATE, DATE '9999-12-31')) AS first,
+    coalesce(nullif({staging.SQL_DATE.format(c="s.end_date")}::DATE, DATE '9999-12-31'),
+      nullif((b.canceled_at_timestamp + INTERVAL 8 HOUR)::DATE, DATE '9999-12-31')) AS last
+  FROM r LEFT JOIN s ON s.user_id = r.user_id LEFT JOIN b ON b.user_id = r.user_id WHERE r.user_id IS NOT NULL),
+e AS (SELECT plan, strftime(first, '%Y-%m') AS month, 1 AS j, 0 AS l FROM d WHERE first IS NOT NULL
+  UNION ALL SELECT plan, strftime(greatest(first, last), '%Y-%m'), 0, 1 FROM d WHERE first IS NOT NULL AND last IS NOT NULL),
+m AS (SELECT plan, month, sum(j)::BIGINT AS joined_users, sum(l)::BIGINT AS left_users FROM e GROUP BY ALL)
+SELECT *, (sum(joined_users - left_users) OVER (PARTITION BY plan ORDER BY month))::BIGINT AS subscribers FROM m
+"""

@@ -7,6 +7,8 @@ workspace under the shared folder, and return the committed table read back.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -145,19 +147,41 @@ def plan_status_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     return issue_table.plan_status_overview(m.reconciled, m.issues)
 
 
-def issues_by_start_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Issue counts per subscription start month (internal start date, else billing period start)."""
-    m = SubscriptionModels(spark, source_dir)
-    detail = m.reconciled_detail
-    internal_month = F.when(
-        parse_date(F.col("internal_start_date")).isNotNull(), F.substring("internal_start_date", 1, 7)
-    )
+def _issues_by_start(m: SubscriptionModels) -> DataFrame:
+    """Every user with an id and each issue found, with plan, status and the month that the subscription began
+    (internal start date, else billing period start). All come from one state per user, without a join."""
+    detail = ("plan", "internal_status", "billing_status", "internal_start_date", "billing_current_period_start_timestamp")
+    codes = user_state.issue_codes(m.state, m.plan_mapping, m.status_mapping, detail=detail).where("user_id IS NOT NULL")
+    internal_month = F.when(parse_date("internal_start_date").isNotNull(), F.substring("internal_start_date", 1, 7))
     billing_month = F.date_format(utc_to_local(F.col("billing_current_period_start_timestamp")), "yyyy-MM")
-    months = detail.select(
-        F.col("user_id").alias("__uid"), F.coalesce(internal_month, billing_month).alias("start_month")
+    rows = codes.select(
+        "user_id",
+        "plan",
+        F.when(F.col("internal_status") != vocab.ABSENT_LABEL, F.col("internal_status")).otherwise(F.col("billing_status")).alias("status"),
+        F.coalesce(internal_month, billing_month).alias("start_month"),
+        F.explode("issues").alias("dq_issue"),
     )
-    joined = m.issues.join(months, m.issues["user_id"] == months["__uid"], "inner")
-    return joined.groupBy("start_month", "dq_issue").agg(F.count(F.lit(1)).alias("users"))
+    return rows.join(m.catalogue.select("dq_issue"), "dq_issue", "left_semi")
+
+
+def issues_by_start_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Issue counts per subscription start month."""
+    rows = _issues_by_start(SubscriptionModels(spark, source_dir))
+    return rows.groupBy("start_month", "dq_issue").agg(F.count(F.lit(1)).alias("users"))
+
+
+def issue_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users per issue by plan, status and start month, with every subtotal and the total.
+
+    ``summed_over`` names the columns that a row adds up; they are NULL in it, as are unknown values. Users are
+    counted per combination first, so only counts are summed over the groupings.
+    """
+    by = ("plan", "status", "start_month")
+    counts = _issues_by_start(SubscriptionModels(spark, source_dir)).groupBy("dq_issue", *by).agg(F.count(F.lit(1)).alias("users"))
+    kept = [("dq_issue", *some) for n in range(len(by) + 1) for some in itertools.combinations(by, n)]
+    summed = F.array_compact(F.array(*(F.when(F.grouping(c) == 1, F.lit(c)) for c in by)))
+    totals = counts.groupingSets(kept, "dq_issue", *by).agg(F.sum("users").alias("users"), summed.alias("summed_over"))
+    return totals.select("dq_issue", *by, "summed_over", "users")
 
 
 def lag_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -444,3 +468,21 @@ SELECT r.plan, count(*) AS users,
        count(*) FILTER (WHERE coalesce(d.sd, false)) AS status_drift_users
 FROM r LEFT JOIN d ON r.user_id = d.user_id GROUP BY r.plan
 """
+
+_ISSUE_GROUPS_SQL = f"""
+WITH i AS ({issue_table.CATEGORIZE_ISSUES_SQL}), r AS ({reconciliation.RECONCILE_SQL}),
+s AS ({staging.STAGE_INTERNAL_SQL}), b AS ({staging.STAGE_BILLING_SQL})
+SELECT i.dq_issue, r.plan, CASE WHEN r.internal_status <> '-' THEN r.internal_status ELSE r.billing_status END AS status,
+  coalesce(CASE WHEN {staging.SQL_DATE.format(c="s.start_date")} IS NOT NULL THEN s.start_date[1:7] END,
+    strftime(b.current_period_start_timestamp + INTERVAL 8 HOUR, '%Y-%m')) AS start_month
+FROM i JOIN r ON i.user_id = r.user_id LEFT JOIN s ON s.user_id = r.user_id LEFT JOIN b ON b.user_id = r.user_id
+"""
+
+# Each subtotal by its own query.
+ISSUE_SUBTOTALS_SQL = f"WITH g AS ({_ISSUE_GROUPS_SQL})" + " UNION ALL ".join(
+    "SELECT dq_issue, " + ", ".join(f"{c if c in kept else 'NULL'} AS {c}" for c in ("plan", "status", "start_month"))
+    + f", {[c for c in ('plan', 'status', 'start_month') if c not in kept]}::VARCHAR[] AS summed_over, count(*) AS users FROM g GROUP BY "
+    + ", ".join(["dq_issue", *(f"g.{c}" for c in kept)])
+    for n in range(4)
+    for kept in itertools.combinations(("plan", "status", "start_month"), n)
+)

@@ -62,6 +62,11 @@ def either_equals(left: Column, right: Column, value: str) -> Column:
     return left.eqNullSafe(F.lit(value)) | right.eqNullSafe(F.lit(value))
 
 
+def activation_time(start_date: str, end_date: str, last_updated: str) -> Column:
+    """When the application activated a staged user: an ended subscription at local midnight of its start date."""
+    return F.when(F.col(end_date) != F.lit(vocab.OPEN_END_DATE), local_midnight_utc(start_date)).otherwise(F.col(last_updated))
+
+
 def reconcile(staged_internal: DataFrame, staged_billing: DataFrame, mode: str = CORRECTED) -> DataFrame:
     """Reconcile staged sources; returns ``RECONCILED_COLUMNS`` followed by ``DETAIL_COLUMNS``.
 
@@ -85,10 +90,7 @@ def reconcile(staged_internal: DataFrame, staged_billing: DataFrame, mode: str =
 def reconciled_from_aligned(j: DataFrame, day_offset: int, keep: tuple[str, ...] = ()) -> DataFrame:
     """Reconciled columns from aligned rows holding ``i_*`` (staged internal) and ``b_*``
     (staged billing) columns, NULL on the absent side; ``keep`` columns are carried along."""
-    # An ended subscription counts as activated at local midnight of its start date.
-    activated = F.when(
-        F.col("i_end_date") != F.lit(vocab.OPEN_END_DATE), local_midnight_utc(F.col("i_start_date"))
-    ).otherwise(F.col("i_last_updated_timestamp"))
+    activated = activation_time("i_start_date", "i_end_date", "i_last_updated_timestamp")
     paid = F.col("b_current_period_start_timestamp")
     missing_in_internal, missing_in_billing = presence_flags("i_user_id", "b_user_id")
 

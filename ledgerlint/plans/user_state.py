@@ -147,9 +147,14 @@ def aligned_from_state(state: DataFrame, plan_mapping: DataFrame, status_mapping
 
 
 def issue_codes(
-    state: DataFrame, plan_mapping: DataFrame, status_mapping: DataFrame, keep: tuple[str, ...] = ()
+    state: DataFrame,
+    plan_mapping: DataFrame,
+    status_mapping: DataFrame,
+    keep: tuple[str, ...] = (),
+    detail: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Per state row: the entity, the ``keep`` columns and the sorted array of its issue codes.
+    """Per state row: the entity, the ``keep`` columns, the sorted array of its issue codes and the
+    reconciled columns named in ``detail``.
 
     The same rules as the issue table in corrected mode: the reconciliation rules
     on the aligned pair, NULL rules on the flags, and drift of the latest internal
@@ -177,7 +182,7 @@ def issue_codes(
         v, mn, mx = F.col(latest), F.col(lo), F.col(hi)
         rules.append((code, ~both | (v.isNotNull() & mn.isNotNull() & ~((mn == v) & (mx == v)))))
     codes = F.array_sort(F.array_compact(F.array(*[F.when(p, F.lit(c)) for c, p in rules])))
-    return rec.select(*ENTITY, *keep, codes.alias("issues"))
+    return rec.select(*ENTITY, *keep, codes.alias("issues"), *detail)
 
 
 def reconciled_from_state(state: DataFrame, plan_mapping: DataFrame, status_mapping: DataFrame) -> DataFrame:

@@ -95,7 +95,8 @@ ABSENT_LABEL = "-"
 # Two hours: the largest activation lag still called reasonable (inclusive).
 TOLERANCE_SECONDS = 7200
 
-# Mapped status meaning a cancelled subscription.
+# Mapped statuses meaning an active and a cancelled subscription.
+ACTIVE = "ACTIVE"
 CANCELED = "CANCELED"
 
 # Issue codes.
