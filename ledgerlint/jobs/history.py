@@ -133,7 +133,7 @@ def reconciliation_delta(spark: SparkSession, source_dir: str, earlier: str = EA
     """Users whose reconciliation class differs between the run of day ``earlier`` and a run over all rows.
 
     The earlier run sees the rows extracted up to and on that day. Both core tables are
-    kept, the earlier one with its day in the name. A user that a run lacks has no class there.
+    kept, the earlier one with its day in the name and as snapshot date. A user that a run lacks has no class there.
     """
     models = SubscriptionModels(spark, source_dir)
     wh = Warehouse(spark, workspace_for(spark, source_dir, "reconciliation_runs"))
@@ -149,6 +149,8 @@ def reconciliation_delta(spark: SparkSession, source_dir: str, earlier: str = EA
     classes = []
     for column, (detail, name) in runs.items():
         core = add_model_audit(reconciliation.fill_absent(detail), "user_id", snapshot=True)
+        if column == "old_class":
+            core = core.withColumn("dw_snapshot_date", F.lit(earlier).cast("date"))
         written = wh.read_version("core", name, wh.replace(core, "core", name)["version"])
         classes.append(reconciliation.classify_users(written).where("user_id IS NOT NULL").withColumnRenamed("result", column))
     both = classes[0].join(classes[1], "user_id", "full")

@@ -10,7 +10,6 @@ import datetime as dt
 import uuid
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,8 +99,8 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, workspace_for(spark, source_dir))
     quarantined = []
     for t, df in raw.items():
-        # Both outputs come from one evaluation of the reasons.
-        with_reasons = df.withColumn("__reasons", raw_checks.invalid_reasons(df, t)).persist(StorageLevel.MEMORY_AND_DISK)
+        # Both outputs come from one evaluation of the reasons, written once.
+        with_reasons = wh.materialize(df.withColumn("__reasons", raw_checks.invalid_reasons(df, t)), "audit", f"checked_{t}")
         wh.replace(with_reasons.where(F.size("__reasons") == 0).drop("__reasons"), "clean", t)
         quarantined.append(
             with_reasons.where(F.size("__reasons") > 0).select(
@@ -148,10 +147,10 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dedupe_reingested_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One raw row per distinct business content, the earliest extract kept; raw tables rewritten.
+    """One raw row per distinct business content, the earliest extract kept.
 
-    The deduplicated raw tables are published under ``raw_deduped``; the result
-    lists each kept row id with the number of raw rows sharing its content.
+    A new version of each ``raw`` table is published without the dropped copies. The result lists each
+    kept row id with the number of raw rows that shared its content.
     """
     raw = _raw(spark, source_dir)
     wh = Warehouse(spark, workspace_for(spark, source_dir))
@@ -160,8 +159,8 @@ def dedupe_reingested_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     out = []
     for t, df in raw.items():
         business = list(vocab.INTERNAL_COLUMNS if t == vocab.INTERNAL else vocab.BILLING_COLUMNS)
-        kept = dedupe_content(df, business, keep_order).persist(StorageLevel.MEMORY_AND_DISK)
-        wh.replace(kept.select(*df.columns), "raw_deduped", t)
+        kept = wh.materialize(dedupe_content(df, business, keep_order), "audit", f"deduplicated_{t}")
+        wh.replace(kept.select(*df.columns), "raw", t)
         out.append(kept.select(F.lit(t).alias("table_name"), "dw_id", "copies"))
     return _union(out)
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -411,9 +410,10 @@ def issue_snapshot_history(spark: SparkSession, source_dir: str) -> DataFrame:
     m = SubscriptionModels(spark, source_dir)
     codes = sorted(r["dq_issue"] for r in m.catalogue.select("dq_issue").collect())
     history = snapshots.issue_history(m.raw_internal, m.raw_billing, m.plan_mapping, m.status_mapping, codes)
-    # Kept while it is written, so the answer is not read back from one folder per day.
-    history = history.persist(StorageLevel.MEMORY_AND_DISK)
-    _warehouse(spark, source_dir).replace(history, "history", "issue_snapshots", partition_by=[snapshots.DAY])
+    # Written once as a whole: the answer is read from a few files instead of one folder per day.
+    wh = _warehouse(spark, source_dir)
+    history = wh.materialize(history, "history", "issue_counts")
+    wh.replace(history, "history", "issue_snapshots", partition_by=[snapshots.DAY])
     return history
 
 

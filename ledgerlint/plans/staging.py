@@ -77,7 +77,11 @@ def stage_internal(
     so staging costs one shuffle and a hot key is combined map-side.
     """
     carry = ("dw_source_write_timestamp_myt",) if keep_source_write_time else ()
-    latest = latest_internal(raw_internal, mode, carry=carry)
+    return staged_from_latest(latest_internal(raw_internal, mode, carry=carry), status_mapping, carry=carry)
+
+
+def staged_from_latest(latest: DataFrame, status_mapping: DataFrame, *, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The staged internal rows from each user's latest raw row and row count."""
     mapped = map_vocabulary(latest, "status", status_mapping, "original_status", "mapped_status")
     cols = [
         F.col("user_id"),

@@ -19,13 +19,14 @@ import hashlib
 import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Version of the folder layout below the shared root; a layout change gets a new
 # folder instead of misreading an old one.
-LAYOUT = "ledgerlint-layout-3"
+LAYOUT = "ledgerlint-layout-4"
 
 _COMMITS = "_commits"
 _LEDGER = "_ledger"
@@ -221,8 +222,8 @@ def input_snapshot_key(*dfs: DataFrame) -> str:
     Two runs over unchanged inputs get the same key, so a restarted run can find
     what it already published; any rewritten input file changes the key.
     """
-    parts = []
-    for df in dfs:
-        meta = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-        parts += sorted(f"{r[0]}|{r[1]}|{r[2]}" for r in meta.collect())
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()
+    spark = dfs[0].sparkSession
+    files = sorted({unquote(f) for df in dfs for f in df.inputFiles()})
+    # Only the listing is read, not the files.
+    listed = spark.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
+    return hashlib.sha1("\n".join(sorted("|".join(map(str, r)) for r in listed.collect())).encode()).hexdigest()

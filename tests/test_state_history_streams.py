@@ -72,7 +72,7 @@ def _land(df, folder, files=3):
 def test_streamed_staging_equals_batch_staging(spark, small_dir, workspace):
     m = SubscriptionModels(spark, small_dir)
     landing = _land(m.raw_internal, f"{workspace}/landing/internal")
-    out = subscriptions.stage_internal_stream(spark, landing, m.status_mapping, f"{workspace}/stream")
+    out = subscriptions.stage_internal_stream(spark, landing, m.status_mapping, f"{workspace}/stream", max_files_per_trigger=1)
     want = staging.stage_internal(m.raw_internal, m.status_mapping)
     assert Counter(tuple(r) for r in out.collect()) == Counter(tuple(r) for r in want.collect())
     # A restart over the same files resumes from the checkpoint and changes nothing.
@@ -121,6 +121,50 @@ def test_change_log_snapshots_keep_the_newest_rows(spark, workspace):
 def test_streams_compact_and_stay_correct(spark, small_dir, workspace):
     m = SubscriptionModels(spark, small_dir)
     landing = _land(m.raw_internal, f"{workspace}/landing/internal", files=4)
-    out = subscriptions.stage_internal_stream(spark, landing, m.status_mapping, f"{workspace}/stream", compact_every=2)
+    out = subscriptions.stage_internal_stream(spark, landing, m.status_mapping, f"{workspace}/stream", compact_every=2, max_files_per_trigger=1)
     want = staging.stage_internal(m.raw_internal, m.status_mapping)
     assert Counter(tuple(r) for r in out.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_a_changed_lookup_reaches_users_already_streamed(spark, small_dir, workspace):
+    m = SubscriptionModels(spark, small_dir)
+    landing = [_land(df, f"{workspace}/landing/{name}", 1) for name, df in (("internal", m.raw_internal), ("billing", m.raw_billing))]
+    other = m.status_mapping.select("original_status", F.concat(F.lit("NEW_"), "mapped_status").alias("mapped_status"))
+    other = other.where("original_status <> 'canceled'")
+    for statuses in (m.status_mapping, other):
+        staged = subscriptions.stage_internal_stream(spark, landing[0], statuses, f"{workspace}/s")
+        found = subscriptions.issue_table_stream(spark, *landing, m.plan_mapping, statuses, m.catalogue, f"{workspace}/s")
+        want = user_state.issues_from_state(m.state, m.plan_mapping, statuses, m.catalogue)
+        assert Counter(map(tuple, staged.collect())) == Counter(map(tuple, staging.stage_internal(m.raw_internal, statuses).collect()))
+        assert Counter(map(tuple, found.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_alerts_are_given_once_and_withdrawn(spark, workspace):
+    """Late and replayed rows of customers made up for the test."""
+    from ledgerlint.streaming.alerts import activation_alerts_stream
+
+    internal = "user_id string, start_date string, end_date string, last_updated string"
+    billing = "customer_id string, current_period_start string"
+    folders = {name: f"{workspace}/landing/{name}" for name in ("internal", "billing")}
+
+    def arrive(users, payments):
+        spark.createDataFrame(users, internal).coalesce(1).write.mode("append").parquet(folders["internal"])
+        spark.createDataFrame(payments, billing).coalesce(1).write.mode("append").parquet(folders["billing"])
+        found = activation_alerts_stream(spark, *folders.values(), f"{workspace}/s", max_files_per_trigger=1)
+        return sorted((r["customer_id"], str(r["paid_at"]), r["activated_at"] and str(r["activated_at"])) for r in found.collect())
+
+    paid = [(c, "2024-03-01 10:00:00") for c in "abcde"] + [(None, "2024-03-01 10:00:00"), ("a", "2024-02-30 10:00:00")]
+    users = [
+        ("a", None, None, "2024-03-01 12:00:00"),
+        ("b", None, "9999-12-31", "2024-03-01 12:00:01"),
+        ("c", "2024-03-02", "2024-04-01", "2024-03-01 09:00:00"),
+        ("d", "2024-3-1", "2024-04-01", "2024-03-01 09:00:00"),
+    ]
+    at = "2024-03-01 02:00:00"
+    expected = [("b", at, "2024-03-01 04:00:01"), ("c", at, "2024-03-01 16:00:00"), ("d", at, None), ("e", at, None)]
+    assert arrive(users, paid) == expected
+    assert arrive(users[1:3], paid[:5]) == expected  # replayed
+    late = [("b", None, None, "2024-03-01 11:59:59"), ("c", None, None, "2024-03-01 15:00:00")]
+    assert arrive(late, [("e", "2024-01-01 00:00:00")]) == [
+        ("c", at, "2024-03-01 07:00:00"), ("d", at, None), ("e", "2023-12-31 16:00:00", None), ("e", at, None)
+    ]
