@@ -1,29 +1,31 @@
 """Benchmark questions inside documents, also with other numbers, names or units.
 
-Words become a template: numbers, names and units turn into typed placeholders, all other words lose
-case and outer punctuation. A document's windows of four template words, side by side, are looked up
-among the windows that start at any word of a question, so every copied run of seven words is met.
-Each hit gives an alignment, which is then compared word by word; where the question has
-placeholders, one value must always stand for the same other value. Everything is a built-in function.
+Words become a template: numbers, names and units turn into typed placeholders, a name of several words into
+one, and all other words lose case and outer punctuation. The windows of three template words that start at
+any word of a document meet those of the questions in one hash join. Where a question has placeholders, one
+value must always stand for the same other value along an alignment. Windows at nearby alignments are then
+added up, so a word put in or left out hides nothing. Everything is a built-in function.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.llm.text import SEPARATORS
 from ledgerlint.sources.tables import read_table
 
-WINDOW = 4
+WINDOW = 3
 
-# Share of a question's words that must agree with the document.
+# Share of a question's words that a document must repeat; shorter questions must be repeated whole.
 AGREEMENT = 0.8
+SHORT_QUESTION = 8
+
+# So many words repeated in a row show a copy of any question.
+LONG_RUN = 13
 
-# Windows of questions looked up in one pass; larger benchmarks take several passes.
-WINDOWS_AT_ONCE = 100_000
+# Windows of questions that are sent to every task; more are joined by a shuffle.
+BROADCAST_WINDOWS = 1_000_000
 
 # Units of measure that may follow a number.
 UNITS = "mm cm m km in ft yd mi mg g kg lb oz ml l gal s sec min h hr hours minutes seconds days years % $ € £ usd eur dollars cents mph kmh".split()
@@ -35,82 +37,121 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")
 
 
-def template_codes(words: str) -> Column:
-    """A number per word: 1 to 3 for a number, name or unit, else a hash of the plain word.
+def template(documents: DataFrame) -> DataFrame:
+    """Adds ``tokens``, one for each word of ``text``: its template code, a hash of the word, and its place.
 
-    A name is a capitalised word that does not begin a sentence.
+    Codes 1 to 3 stand for a number, a name or a unit; a plain word's code is its hash. A name is a
+    capitalised word that does not begin a sentence; further words of a name are left out.
     """
 
-    def code(w: Column, i: Column) -> Column:
-        before = F.get(words, i - 1)
+    def token(w: Column, i: Column) -> Column:
+        before = F.get("words", i - 1)
         plain = F.btrim(F.lower(w), F.lit(".,;:!?\"'()[]"))
         is_name = w.rlike("^[A-Z]") & (i > 0) & ~before.rlike("[.!?:|]$")
         is_unit = plain.isin(UNITS) & before.rlike("^[^A-Za-z]*[0-9]")
-        return (
+        code = (
             F.when(w.rlike("^[^A-Za-z]*[0-9]"), F.lit(NUMBER).cast("long"))
             .when(F.coalesce(is_name, F.lit(False)), F.lit(NAME).cast("long"))
             .when((F.length(plain) <= 7) & F.coalesce(is_unit, F.lit(False)), F.lit(UNIT).cast("long"))
-            .otherwise(F.xxhash64(plain))
         )
+        return F.struct(code.alias("slot"), F.xxhash64(plain).alias("word"), i.alias("place"))
+
+    rows = documents.withColumn("words", _words("text")).withColumn("tokens", F.transform("words", token))
+    goes_on = lambda t, i: (t["slot"] == NAME) & (F.get("tokens", i - 1)["slot"] == NAME)
+    return rows.withColumn("tokens", F.filter("tokens", lambda t, i: ~F.coalesce(goes_on(t, i), F.lit(False)))).drop("words", "text")
+
+
+def _windows(rows: DataFrame, at: str, words: str) -> DataFrame:
+    """A row per window with a plain word: its hash, where it starts, and the words at its placeholders."""
+    last = F.size("tokens") - WINDOW
+    # explode_outer, because for explode Spark repeats the work on each text in a filter before it
+    rows = rows.withColumn(at, F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last)))).where(F.col(at).isNotNull())
+    own = [F.get("tokens", F.col(at) + k) for k in range(WINDOW)]
+    rows = rows.where(F.coalesce(*(F.when(t["slot"].isNull(), True) for t in own)))
+    return rows.select(
+        *(c for c in rows.columns if c != "tokens"),
+        F.xxhash64(*(F.coalesce(t["slot"], t["word"]) for t in own)).alias("window"),
+        own[0]["place"].alias(f"{at}_word"),
+        F.struct(*(F.when(t["slot"].isNotNull(), t["word"]).alias(f"w{k}") for k, t in enumerate(own))).alias(words),
+    )
 
-    return F.transform(words, code)
 
+def _longest_run(starts: str) -> Column:
+    """Words covered by the longest run of consecutive windows: in it, start minus rank stays the same."""
+    ranks = F.transform(F.array_sort(starts), lambda a, i: a - i)
+    return F.array_max(F.transform(F.array_distinct(ranks), lambda r: F.size(F.filter(ranks, lambda x: x == r)))) + WINDOW - 1
 
-def _window(codes: str, i: Column) -> Column:
-    return F.xxhash64(*(F.get(codes, i + k) for k in range(WINDOW)))
 
+def leaked_texts(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The questions that each distinct ``text`` repeats, a row for each pair.
 
-def _starts(codes: str, step: int) -> Column:
-    last = F.size(codes) - WINDOW
-    return F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step))).otherwise(F.array().cast("array<int>"))
+    Texts are named by two hashes, text_hash and text_check. See ``find_benchmark_text`` for the rest.
+    """
+    items = template(benchmark.select("item_id", "text")).withColumn("n", F.size("tokens"))
+    asked = _windows(items, "at", "asked").drop("at_word")
+    if asked.count() <= BROADCAST_WINDOWS:
+        asked = F.broadcast(asked)
+    named = documents.select(*(h.alias(n) for n, h in text_hashes("text").items()), "text")
+    met = _windows(template(named), "found", "given").join(asked, "window")
+    text = ["text_hash", "text_check", "item_id", "n"]
+    slots = F.array(*(F.struct(F.col(f"asked.w{k}").alias("asked"), F.col(f"given.w{k}").alias("given")) for k in range(WINDOW)))
+    aligned = met.groupBy(*text, (F.col("found") - F.col("at")).alias("shift")).agg(
+        F.collect_set("at").alias("starts"), F.collect_set(slots).alias("slots"), F.min("found_word").alias("start_word")
+    )
+    aligned = aligned.withColumn("slots", F.array_distinct(F.filter(F.flatten("slots"), lambda s: s["asked"].isNotNull())))
+    aligned = aligned.where(F.size(F.array_distinct("slots.asked")) == F.size("slots"))
+    # Two rows of overlapping stretches, so alignments at most half a question apart share one.
+    width = F.greatest(F.col("n"), F.lit(SHORT_QUESTION))
+    stretches = F.array(F.floor(F.col("shift") / width) * 2, F.floor(F.col("shift") / width + 0.5) * 2 + 1)
+    near = aligned.select(
+        *text,
+        "start_word",
+        F.explode(stretches).alias("stretch"),
+        F.flatten(F.transform("starts", lambda a: F.sequence(a, a + WINDOW - 1))).alias("covered"),
+        _longest_run("starts").alias("run"),
+        F.size(F.filter("slots", lambda s: s["asked"] != s["given"])).alias("changed_slots"),
+    )
+    places = near.groupBy(*text, "stretch").agg(
+        (F.size(F.array_distinct(F.flatten(F.collect_list("covered")))) / F.col("n")).alias("agreement"),
+        F.max("run").alias("run"),
+        F.min("start_word").alias("start_word"),
+        F.sum("changed_slots").alias("changed_slots"),
+    )
+    needed = F.when(F.col("n") <= SHORT_QUESTION, 1.0).otherwise(AGREEMENT)
+    copies = places.where((F.col("agreement") >= needed) | (F.col("run") >= LONG_RUN))
+    best = F.max(F.struct("agreement", (-F.col("changed_slots")).alias("unchanged"), (-F.col("start_word")).alias("first")))
+    return copies.groupBy(*text[:3]).agg(best.alias("best")).select(
+        *text[:3],
+        (-F.col("best.first")).alias("start_word"),
+        "best.agreement",
+        (-F.col("best.unchanged")).alias("changed_slots"),
+    )
+
+
+def text_hashes(text: str | Column) -> dict[str, Column]:
+    """The two hashes that name a text here."""
+    return {"text_hash": F.xxhash64(text), "text_check": F.hash(text)}
 
 
 def find_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The questions (item_id, text) that documents (doc_id, text) repeat, a row per pair and place.
+    """The questions (item_id, text) that documents (doc_id, text) repeat, a row for each pair.
 
-    Returns doc_id, item_id, start_word, agreement (share of the question's words found in place) and
-    changed_slots (placeholders with another value than in the question). Null and empty texts repeat
-    nothing; questions of fewer than seven words may be missed. Other columns are not read. Rows with
-    one doc_id are told apart only by what they repeat.
+    Returns doc_id, item_id, start_word, agreement (share of the question's words found together) and
+    changed_slots (placeholders with another value than in the question). A question is repeated if 80 percent
+    of its words are, all of a question of up to eight words, or any 13 words in a row. Null and empty texts
+    and empty tables repeat nothing; questions of fewer than three words, or of placeholders only, are not
+    looked for. Rows with one doc_id, or none, each count by their own text. Other columns are not read.
     """
-    items = benchmark.select("item_id", _words("text").alias("item_words"))
-    items = items.withColumn("item_codes", template_codes("item_words"))
-    windows = items.select("*", F.explode(_starts("item_codes", 1)).alias("at"))
-    windows = windows.withColumn("window", _window("item_codes", F.col("at")))
-    passes = max(1, math.ceil(windows.count() / WINDOWS_AT_ONCE))
-    texts = documents.select("doc_id", _words("text").alias("words")).withColumn("codes", template_codes("words"))
-    found = None
-    for k in range(passes):
-        some = windows.filter(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k)
-        known = [r["window"] for r in some.select("window").distinct().collect()]
-        hits = F.filter(_starts("codes", WINDOW), lambda i: _window("codes", i).isin(known))
-        # explode_outer, because for explode Spark repeats the work on each text in a filter before it
-        pairs = _aligned(texts.select("*", F.explode_outer(hits).alias("hit")).filter("hit is not null"), some)
-        found = pairs if found is None else found.unionByName(pairs)
-    return found
-
-
-def _aligned(texts: DataFrame, windows: DataFrame) -> DataFrame:
-    """Compares each document with each question at the alignments that its hits give."""
-    hits = texts.withColumn("window", _window("codes", F.col("hit")))
-    both = hits.join(F.broadcast(windows), "window").withColumn("start_word", F.col("hit") - F.col("at"))
-    n = F.size("item_codes")
-    here = lambda column, i: F.when(F.col("start_word") + i >= 0, F.get(column, F.col("start_word") + i))
-    same = F.filter("item_codes", lambda c, i: c.eqNullSafe(here("codes", i)))
-    both = both.withColumn("agreement", F.size(same) / n).filter(F.col("agreement") >= AGREEMENT)
-    plain = lambda w: F.btrim(F.lower(w), F.lit(".,;:!?\"'()[]"))
-    slots = F.transform(
-        "item_codes",
-        lambda c, i: F.when(
-            (c <= UNIT) & (c >= NUMBER) & c.eqNullSafe(here("codes", i)),
-            F.struct(plain(F.get("item_words", i)).alias("asked"), plain(here("words", i)).alias("given")),
-        ),
-    )
-    both = both.withColumn("slots", F.array_distinct(F.array_compact(slots)))
-    consistent = F.size(F.array_distinct(F.transform("slots", lambda s: s["asked"]))) == F.size("slots")
-    changed = F.size(F.filter("slots", lambda s: s["asked"] != s["given"]))
-    pairs = both.filter(consistent).select("doc_id", "item_id", "start_word", "agreement", changed.alias("changed_slots"))
-    return pairs.distinct()
+    leaks = leaked_texts(documents, benchmark)
+    named = documents.select("doc_id", *(h.alias(n) for n, h in text_hashes("text").items()))
+    return named.join(leaks, ["text_hash", "text_check"]).drop("text_hash", "text_check")
+
+
+def without_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose text repeats no question; null texts stay."""
+    leaks = leaked_texts(documents, benchmark).select("text_hash", "text_check").distinct()
+    same = [leaks[name] == h for name, h in text_hashes(documents["text"]).items()]
+    return documents.join(leaks, same, "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
