@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.llm.text import hashed_words, slices, written
+from ledgerlint.sources.exports import workers_can_import_package
 from ledgerlint.sources.tables import read_table
 
 DEPTH = 5
@@ -195,6 +196,7 @@ def score_documents(documents: DataFrame, held_out: str, depth: int = DEPTH) ->
             }
         )
 
+    workers_can_import_package(texts.sparkSession)
     counts = written(texts.groupBy("part").applyInArrow(counted, "part bigint, is_word boolean, key bigint, n bigint"), "counts")
     totals = written(counts.filter("is_word").groupBy("key").agg(F.sum("n").alias("n")), "words")
     n_words, distinct = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlint.llm.components import connected_components
 from ledgerlint.llm.text import hashed_words, mix, runs_hash, slices, written
+from ledgerlint.sources.exports import workers_can_import_package
 from ledgerlint.sources.tables import read_table
 
 NGRAM = 4
@@ -169,8 +170,36 @@ def similar_documents(documents: DataFrame, percent: int = SIMILAR_PERCENT, n: i
     Returns doc_id, n_shingles and component_id, the smallest doc_id of the group. Two documents are
     linked when their sets share at least ``percent`` of all n-grams in either. Without words, or
     with a null text, a document is alone. Null ids count as larger than any other. Only doc_id and
-    text are read.
+    text are read; an empty table gives no rows.
     """
+    return grouped_documents(documents, percent, n).select("doc_id", "n_shingles", "component_id")
+
+
+def one_of_each_group(documents: DataFrame, percent: int = SIMILAR_PERCENT, n: int = NGRAM) -> DataFrame:
+    """The documents, with all their columns, without those similar to another: one row of each group stays.
+
+    It is the one with the smallest doc_id, rows without one coming last; rows alike in doc_id and text count
+    as one, and any of them stays. Documents without words are in no group and all stay.
+    """
+    rows = written(grouped_documents(documents, percent, n).filter("group_id IS NOT NULL").drop("n_shingles"), "groups")
+    named = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    first = rows.groupBy("group_id").agg(F.min(named).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    members = rows.join(first, "group_id").select("doc_id", "text_hash", (named == F.col("first")).alias("stays"))
+    members = written(members.groupBy("doc_id", "text_hash", "stays").agg(F.count("*").alias("n")), "members")
+
+    def those(keys: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        same = table["doc_id"].cast("long").eqNullSafe(keys["doc_id"]) & (F.xxhash64(table["text"]) == keys["text_hash"])
+        return table.join(keys, same, how)
+
+    left = those(members.filter("NOT stays"), documents, "left_anti")
+    repeated = members.filter("stays AND n > 1")
+    if repeated.isEmpty():
+        return left
+    return those(repeated, left, "left_anti").unionByName(those(repeated, left, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
+def grouped_documents(documents: DataFrame, percent: int, n: int) -> DataFrame:
+    """See ``similar_documents``; also text_hash, and in ``group_id`` a number for the group, null without words."""
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,6 +235,7 @@ def similar_documents(documents: DataFrame, percent: int = SIMILAR_PERCENT, n: i
 
     texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     layout = "doc_id bigint, text_hash bigint, n_shingles bigint, content bigint, parts array<bigint>, bitmap binary"
+    workers_can_import_package(texts.sparkSession)
     rows = written(texts.mapInArrow(measured, layout), "ngram-sets")
     # Each distinct set, with the document that it is read from.
     source = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("source")
@@ -230,10 +260,12 @@ def similar_documents(documents: DataFrame, percent: int = SIMILAR_PERCENT, n: i
     links = found.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, _LINKS)
     groups = connected_components(links).withColumnRenamed("node", "content")
     names = groups.join(sets, "content").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = groups.join(names, "component").select("content", "component_id")
-    named = sets.join(named, "content", "left").select("content", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = groups.join(names, "component")
+    named = sets.join(named, "content", "left").select(
+        "content", F.coalesce("component", "content").alias("group"), F.coalesce("component_id", "doc_id").alias("component_id")
+    )
     return rows.join(named, "content", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.col("group").alias("group_id")
     )
 
 

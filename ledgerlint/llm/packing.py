@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlint.llm.text import slices, written
 from ledgerlint.llm.tokens import encoder, tokenizer_file
+from ledgerlint.sources.exports import workers_can_import_package
 from ledgerlint.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -60,6 +61,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
                 columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
+    workers_can_import_package(documents.sparkSession)
     layout = "doc_id bigint, piece int, start bigint, length bigint, ids binary, task int, nth bigint"
     return written(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, layout), "pieces")
 

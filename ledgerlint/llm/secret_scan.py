@@ -157,7 +157,7 @@ def redact_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     out = find_secrets(documents).withColumn("text", clean).select(*(f"`{c}`" for c in documents.columns))
     if "n_chars" not in documents.columns:
         return out
-    return out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return out.withColumn("n_chars", F.coalesce(F.length("text").cast(documents.schema["n_chars"].dataType), "n_chars"))
 
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.llm.text import Words, hashed_words, mix, runs_hash, slices, written
+from ledgerlint.sources.exports import workers_can_import_package
 from ledgerlint.sources.tables import read_table
 
 PASSAGE_WORDS = 50
@@ -74,6 +75,7 @@ def remove_repeats(documents: DataFrame, length: int = PASSAGE_WORDS) -> DataFra
                     [*columns, _lists(runs[new], doc[new], len(whole))], ["doc_id", "n_words", "content", "runs"]
                 )
 
+    workers_can_import_package(texts.sparkSession)
     rows = written(texts.mapInArrow(measured, "doc_id bigint, n_words bigint, content string, runs array<bigint>"), "runs")
     first = written(rows.filter("doc_id is not null").groupBy("content").agg(F.min("doc_id").alias("doc_id")), "first-copies")
     own_runs = rows.join(first, ["content", "doc_id"]).select("doc_id", "content", F.explode(F.array_distinct("runs")).alias("run"))

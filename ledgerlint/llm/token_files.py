@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlint.llm import simple8b
 from ledgerlint.llm.text import scratch_path, slices
 from ledgerlint.llm.tokens import encoder, tokenizer_file
+from ledgerlint.sources.exports import workers_can_import_package
 from ledgerlint.sources.tables import read_table
 
 _LAYOUT = (
@@ -55,6 +56,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
                 )
                 before += out.n
 
+    workers_can_import_package(documents.sparkSession)
     rows = documents.select(F.col(key).cast("long").alias("key"), "text", F.monotonically_increasing_id().alias("row"))
     in_order = rows.repartitionByRange("key", "row").sortWithinPartitions("key", "row")
     in_order.select("key", "text").mapInArrow(packed, _LAYOUT).write.option("compression", "zstd").parquet(path)
@@ -63,6 +65,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per document: its key, the ids before it in the whole corpus, and its ids as
     little-endian unsigned 32-bit integers."""
+    workers_can_import_package(spark)
     files = spark.read.schema(_LAYOUT).parquet(path)
     parts = files.groupBy("part").agg(F.sum("n_ids").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row per part
