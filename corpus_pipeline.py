@@ -1,44 +1,55 @@
 """From raw documents to packed training sequences, in five written stages.
 
 Each stage is a function of (spark, docs, sf_dir) and works on all that the one before it kept. All but
-the last return documents with the columns they came with. ``sf_dir`` is the folder of the tables
-``documents``, ``labels`` and ``benchmark``.
+the last return documents with the columns they came with, whatever their names. ``sf_dir`` is the folder
+of the tables ``documents``, ``labels`` and ``benchmark``. Rows are judged by their own text: those with a
+null or repeated doc_id like any other. Null and empty texts pass every stage, texts of any length are read
+whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlint.llm.decontamination import find_benchmark_text
+from ledgerlint.llm.decontamination import without_benchmark_text
 from ledgerlint.llm.kneser_ney import classify
-from ledgerlint.llm.ngram_join import similar_documents
+from ledgerlint.llm.ngram_join import one_of_each_group
 from ledgerlint.llm.packing import packed_sequences
 from ledgerlint.llm.secret_scan import redact_secrets
 from ledgerlint.llm.text import written
 from ledgerlint.llm.tokens import tokenizer_file
 from ledgerlint.sources.tables import read_table
 
+# Columns that stages read; all others only pass through.
+READ = ("doc_id", "text", "lang", "n_chars")
+
+
+def _passing_others(stage: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
+    """Runs a stage while all columns that it does not read have neutral names, which clash with nothing."""
+    names = [c if c in READ else f"passed_{i}" for i, c in enumerate(docs.columns)]
+    return stage(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects: junk and insults."""
-    return classify(docs, read_table(spark, sf_dir, "labels")).filter("kept").select(*(f"`{c}`" for c in docs.columns))
+    return _passing_others(lambda d: classify(d, read_table(spark, sf_dir, "labels")).filter("kept"), docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the smallest doc_id of each group whose sets of five-word runs agree by 80 percent."""
-    groups = similar_documents(docs, percent=80, n=5)
-    return docs.join(groups.filter("component_id != doc_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    """Keeps one document, that of the smallest doc_id, of each group whose sets of five-word runs agree by 80 percent."""
+    return _passing_others(lambda d: one_of_each_group(d, percent=80, n=5), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that repeat a benchmark question."""
-    leaks = find_benchmark_text(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    return _passing_others(lambda d: without_benchmark_text(d, read_table(spark, sf_dir, "benchmark")), docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps every document and masks the secrets in its text."""
-    return redact_secrets(docs)
+    return _passing_others(redact_secrets, docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
