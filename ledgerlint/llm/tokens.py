@@ -3,6 +3,7 @@
 Byte-pair encoding works within the pieces that a tokenizer's split pattern makes, and no piece
 runs across a single white-space character between two others. Text is therefore cut there, each
 distinct piece is encoded once, and texts with longer runs of white space are encoded whole.
+New pieces are encoded many at a time, with a mark between them whose id shows where each one ends.
 """
 
 from __future__ import annotations
@@ -11,8 +12,12 @@ import os
 
 import numpy as np
 
+# New words remembered before the older ones are dropped; those in use are kept.
 CACHED_WORDS = 600_000
 
+# Stands between pieces that are encoded together, and how many that are.
+MARK, TOGETHER = "|", 32
+
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids. Strings that look like special
@@ -26,22 +31,43 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.inner: dict[str, bytes | None] = {}
         self.first: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
+        alone, marked = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("a", f"a {MARK}"))
+        self.mark = marked[-1] if marked[:-1] == alone else None
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
+    def _encoded_together(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces that begin with white space and don't hold the mark."""
+        groups = [pieces[i : i + TOGETHER] for i in range(0, len(pieces), TOGETHER)]
+        out = []
+        for group, ids in zip(groups, self._encoded(["".join(f"{p} {MARK}" for p in g) for g in groups]), strict=True):
+            ends = (np.flatnonzero(np.frombuffer(ids, dtype="<u4") == self.mark) * 4).tolist()
+            out += [ids[start:end] for start, end in zip([0, *(e + 4 for e in ends)], ends)]
+        return out
+
     def _learn(self, table: dict[str, bytes | None], words: set[str], lead: str) -> None:
-        new = list(words - table.keys())
-        pieces = [w if w[:1] == "\n" else lead + w for w in new]
-        for word, piece, ids in zip(new, pieces, self._encoded(pieces), strict=True):
-            body = piece[1:] if piece[:1] in (" ", "\n") else piece
-            plain = not body[:1].isspace() and not body[-1:].isspace() and (body or not lead)
-            table[word] = ids if plain else None
+        older = self.older if lead else {}
+        together, alone = [], []
+        for word in words - table.keys():
+            if word in older:
+                table[word] = older[word]
+                continue
+            breaks = word[:1] == "\n"
+            body = word[1:] if breaks else word
+            if body != body.strip() or (lead and not body):
+                table[word] = None
+            else:
+                fits = self.mark is not None and (breaks or lead) and MARK not in body
+                (together if fits else alone).append((word, word if breaks else lead + word))
+        for some, encoded in ((together, self._encoded_together), (alone, self._encoded)):
+            table.update(zip((word for word, _ in some), encoded([piece for _, piece in some]), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.inner) + len(self.first) > CACHED_WORDS:
-            self.inner, self.first = {}, {}
+            self.older, self.inner, self.first = self.inner, {}, {}
         cut = [t.replace("\n", " \n").split(" ") for t in texts]
         self._learn(self.first, {p[0] for p in cut}, "")
         self._learn(self.inner, set().union(*(p[1:] for p in cut)), " ")
