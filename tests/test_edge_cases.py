@@ -191,3 +191,35 @@ def test_state_paths_agree_on_edge_users(spark, inputs, mode):
         state = user_state.legacy_state(inputs["internal"], inputs["billing"], inputs["statuses"])
         from_state = user_state.legacy_issues_from_state(state, inputs["statuses"], inputs["catalogue"])
     assert sorted(tuple(r) for r in from_state.collect()) == sorted(tuple(r) for r in joined.collect())
+
+
+def test_columns_with_different_names_are_listed(spark, small_dir):
+    from ledgerlint.jobs import quality
+
+    assert {tuple(r) for r in quality.column_name_drift(spark, small_dir).collect()} == {
+        ("user_id", "customer_id"),
+        ("plan", "plan_name"),
+        ("start_date", "current_period_start"),
+        ("end_date", "current_period_end"),
+        ("last_updated", None),
+        (None, "canceled_at"),
+    }
+
+
+def test_raw_tables_lose_their_copies(spark, odd_dir):
+    from ledgerlint.jobs import quality
+    from ledgerlint.sources.warehouse import Warehouse, workspace_for
+
+    kept = quality.dedupe_reingested_rows(spark, odd_dir).groupBy("table_name").count().collect()
+    raw = Warehouse(spark, workspace_for(spark, odd_dir))
+    assert {r["table_name"]: r["count"] for r in kept} == {t: raw.read("raw", t).count() for t in ("internal_subscriptions", "billing_subscriptions")}
+
+
+def test_runs_are_told_apart_by_snapshot_date(spark, odd_dir):
+    from ledgerlint.jobs import history
+    from ledgerlint.sources.warehouse import Warehouse, workspace_for
+
+    history.reconciliation_delta(spark, odd_dir)
+    runs = Warehouse(spark, workspace_for(spark, odd_dir, "reconciliation_runs"))
+    days = [str(runs.read("core", f"cleaned_subscriptions{end}").first()["dw_snapshot_date"]) for end in ("_2025_03_31", "")]
+    assert days[0] == "2025-03-31" != days[1]
