@@ -2,15 +2,20 @@
 
 Sets of equal content stand for one another. A set of at most U n-grams differs from a similar one in
 at most d of them, so if hashing deals the n-grams to more than d parts, one part is the same in both:
-sets that share no part are never compared. Groups are compared in tiles of bounded size, cut from the
-order of set sizes so that only bands of similar size meet, and twice: the sets that share a part by
+sets that share no part are never compared. Groups are compared in tiles of bounded size, cut by bands of
+set sizes so that only bands of similar size meet, and twice: the sets that share a part by
 bitmaps of hashed n-grams, which bound the overlap from above, then the sets that this leaves connected
 by intersecting sorted arrays. A passage that many texts share thus connects none of them.
+
+A group of more than one tile is first dealt to tiles at random, twice. That connects nearly all of a large
+group of near copies, in a number of tiles that grows with its size only; what it connects is not compared
+again, and only the sets that it leaves apart meet all others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -26,13 +31,19 @@ from ledgerlint.sources.tables import read_table
 NGRAM = 4
 SIMILAR_PERCENT = 85
 
-# Sets in one side of a tile.
+# Sets in one side of a tile, and n-grams of all of them, which bound its memory.
 TILE_SETS = 2000
+TILE_GRAMS = 4_000_000
 
 # Texts whose number fits into the 12 bits beside a 52-bit hash.
 _NUMBERED = 1 << 12
 
+# Parts counted apart as the most frequent ones, and the counters that find them.
+_FREQUENT = 1000
+_COUNTED = 1 << 16
+
 _BAND_GROWTH = 1.7
+_BLOCK_GROWTH = 1.2
 _LINKS = "a bigint, b bigint"
 
 
@@ -127,21 +138,82 @@ def _links(
     return out
 
 
-def _tiled(members: DataFrame, percent: int) -> DataFrame:
-    """Deals the sets of each group (group, content, size) to tiles so that all that may be similar meet.
+def _groups(shared: DataFrame, parts: DataFrame) -> DataFrame:
+    """Groups of sets that have a part in common: (group, content, size), each group of sets once.
+
+    ``parts`` are all parts there are. The most frequent ones are counted before rows move, since one may
+    lie in a third of all sets; the rows of any other part fit into one task.
+    """
+    name = lambda mixed, n: F.xxhash64(mixed, n)
+    own, most = F.xxhash64("content"), F.expr(f"approx_top_k(part, {_FREQUENT}, {_COUNTED})")
+    frequent = [x["item"] for x in parts.agg(most).first()[0] or [] if x["count"] > TILE_SETS]
+    frequent = shared.sparkSession.createDataFrame([(x,) for x in frequent], "part bigint")
+    alike = Window.partitionBy("part")
+    rare = shared.join(F.broadcast(frequent), "part", "left_anti").select(
+        "content",
+        "size",
+        name(F.bit_xor(own).over(alike), F.count("*").over(alike)).alias("group"),
+        (F.min("content").over(alike) != F.max("content").over(alike)).alias("several"),
+    )
+    common = shared.join(F.broadcast(frequent), "part")
+    held = common.groupBy("part").agg(
+        name(F.bit_xor(own), F.count("*")).alias("group"), (F.min("content") != F.max("content")).alias("several")
+    )
+    common = common.join(F.broadcast(held.filter("several")), "part")
+    return rare.filter("several").select("group", "content", "size").unionByName(common.select("group", "content", "size")).distinct()
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Adds ``block`` to the sets of each group (group, settled, content, size), and ``blocks``, how many it has at least.
+
+    Blocks follow from counts by band of size and from a hash of the set, so no task sees a whole group.
+    """
+    group = ["group", "settled"]
+    members = members.withColumn("band", F.floor(F.log("size") / math.log(_BLOCK_GROWTH)))
+    needed = lambda n, grams: F.ceil(F.greatest(n / TILE_SETS, grams / TILE_GRAMS))
+    bands = members.groupBy(*group, "band").agg(F.count("*").alias("n"), F.sum("size").alias("grams"))
+    whole = Window.partitionBy(*group)
+    blocks = needed(F.sum("n").over(whole), F.sum("grams").over(whole))
+    large = bands.select(*group, "band", needed(F.col("n"), F.col("grams")).alias("parts"), blocks.alias("blocks")).filter("blocks > 1")
+    block = F.xxhash64("settled", "band", F.pmod(F.xxhash64("content"), "parts"))
+    block = F.when(F.col("blocks") > 1, block).otherwise(F.xxhash64("settled")).alias("block")
+    blocks = F.coalesce("blocks", F.lit(1)).alias("blocks")
+    return members.join(large, [*group, "band"], "left").select(*group, "content", "size", block, blocks)
+
+
+def _meetings(members: DataFrame, percent: int) -> DataFrame:
+    """Deals blocks to tiles so that all sets that may be similar meet, but for those already settled.
 
     Returns tile, side and content. A tile holds one block of a group, or two as its sides.
     """
-    place = F.row_number().over(Window.partitionBy("group").orderBy("size", "content")) - 1
-    members = written(members.withColumn("block", F.floor(place / TILE_SETS)), "members")
-    blocks = members.groupBy("group", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
-    small, large = blocks.alias("s"), blocks.alias("l")
-    meet = (F.col("s.block") <= F.col("l.block")) & (100 * F.col("s.high") >= percent * F.col("l.low"))
-    tiles = small.join(large, (F.col("s.group") == F.col("l.group")) & meet).select(
+    blocks = members.groupBy("group", "settled", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    one, other = blocks.alias("s"), blocks.alias("l")
+    meet = (F.col("s.block") <= F.col("l.block")) & ~(F.col("s.settled") & F.col("l.settled"))
+    for x, y in ("sl", "ls"):
+        meet &= 100 * F.col(f"{x}.high") >= percent * F.col(f"{y}.low")
+    tiles = one.join(other, (F.col("s.group") == F.col("l.group")) & meet).select(
         F.col("s.group"), F.xxhash64("s.group", "s.block", "l.block").alias("tile"), F.array("s.block", "l.block").alias("blocks")
     )
     sides = tiles.select("group", "tile", F.explode(F.array_distinct("blocks")).alias("block"))
-    return members.join(sides, ["group", "block"]).select("tile", F.col("block").alias("side"), "content")
+    return members.drop("blocks").join(sides, ["group", "block"]).select("tile", F.col("block").alias("side"), "content")
+
+
+def _connected(members: DataFrame, percent: int, links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components that similar sets of one group (group, content, size) form; ``links`` compares the sets of tiles."""
+    members = written(_in_blocks(members.withColumn("settled", F.lit(False))), "members")
+    large = members.filter("blocks > 1")
+    if large.isEmpty():
+        return connected_components(links(_meetings(members, percent)))
+    mixed = F.xxhash64("group", F.lit("mixed"), F.pmod(F.xxhash64("content", F.lit(1)), "blocks"))
+    tiles = large.select(F.explode(F.array(F.xxhash64("group", "block"), mixed)).alias("tile"), F.lit(0).cast("long").alias("side"), "content")
+    early = written(links(tiles), "early-links")
+    known = large.join(connected_components(early), F.col("content") == F.col("node"), "left")
+    known = written(known.select("group", "content", "size", F.coalesce("component", "content").alias("component")), "known")
+    counts = known.groupBy("group", "component").agg(F.count("*").alias("n"))
+    main = counts.groupBy("group").agg(F.max(F.struct("n", "component"))["component"].alias("main"))
+    left = known.join(main, "group").select("group", (F.col("component") == F.col("main")).alias("settled"), "content", "size")
+    left = written(_in_blocks(left).unionByName(members.filter("blocks = 1")), "members")
+    return connected_components(early.unionByName(links(_meetings(left, percent))))
 
 
 def _by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -247,18 +319,20 @@ def grouped_documents(documents: DataFrame, percent: int, n: int) -> DataFrame:
     same_text = F.col("s.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("s.text_hash") == F.col("t.text_hash"))
     shared = rows.alias("t").join(sets.drop("bitmap").alias("s"), same_text)
     shared = shared.select("s.content", "s.size", F.explode("t.parts").alias("part"))
-    alike = Window.partitionBy("part")
-    who = F.xxhash64(F.bit_xor(F.xxhash64("content")).over(alike), F.count("*").over(alike))
-    shared = shared.select("content", "size", who.alias("group"), (F.min("content").over(alike) != F.max("content").over(alike)).alias("several"))
-    tiles = _tiled(shared.filter("several").select("group", "content", "size").distinct(), percent)
-    tiles = tiles.join(sets.select("content", "size", "bitmap"), "content").repartition("tile").sortWithinPartitions("tile")
-    clusters = connected_components(tiles.mapInArrow(may_link, _LINKS))
+    members = _groups(shared, rows.select(F.explode("parts").alias("part")))
+
+    def by_bitmap(tiles: DataFrame) -> DataFrame:
+        tiles = tiles.join(sets.select("content", "size", "bitmap"), "content")
+        return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(may_link, _LINKS)
+
+    def by_text(tiles: DataFrame) -> DataFrame:
+        tiles = tiles.join(sets.select("content", "doc_id", "text_hash"), "content")
+        found = tiles.alias("s").join(texts.alias("t"), same_text).select("tile", "side", "content", "t.text")
+        return found.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, _LINKS)
 
+    clusters = _connected(members, percent, by_bitmap)
     members = sets.join(clusters, sets.content == clusters.node).select(F.col("component").alias("group"), "content", "size")
-    tiles = _tiled(members, percent).join(sets.select("content", "doc_id", "text_hash"), "content")
-    found = tiles.alias("s").join(texts.alias("t"), same_text).select("tile", "side", "content", "t.text")
-    links = found.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, _LINKS)
-    groups = connected_components(links).withColumnRenamed("node", "content")
+    groups = _connected(members, percent, by_text).withColumnRenamed("node", "content")
     names = groups.join(sets, "content").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = groups.join(names, "component")
     named = sets.join(named, "content", "left").select(
