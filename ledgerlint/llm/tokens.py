@@ -51,7 +51,7 @@ class TextEncoder:
     def _learn(self, table: dict[str, bytes | None], words: set[str], lead: str) -> None:
         older = self.older if lead else {}
         together, alone = [], []
-        for word in words - table.keys():
+        for word in words.difference(table):  # costs as much as the new text, however many words are known
             if word in older:
                 table[word] = older[word]
                 continue
@@ -74,7 +74,7 @@ class TextEncoder:
         inner, first, out = self.inner, self.first, []
         for text, words in zip(texts, cut, strict=True):
             try:
-                out.append(first[words[0]] + b"".join([inner[w] for w in words[1:]]))
+                out.append(first[words[0]] + b"".join(map(inner.__getitem__, words[1:])))
             except TypeError:  # a piece with white space at its edge: its neighbours matter
                 out += self._encoded([text])
         return out
