@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,38 +12,26 @@ from ledgerlint.functions.timestamps import is_valid_wall_clock, text_date_prefi
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, NULLs, distinct non-NULL values and text length range of every column, in one scan.
+    """Rows, NULLs, distinct non-NULL values and text length range of every column.
 
-    Non-text columns are measured on their text form (a boolean as true or false).
+    Non-text columns are measured on their text form (a boolean as true or false). Each column's values
+    are counted on their own, from a scan of that column only, so no task holds the values of several.
     """
-    aggs = []
-    for i, c in enumerate(df.columns):
-        t = F.col(c).cast("string")
-        aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"n{i}"),
-            F.count_distinct(t).alias(f"d{i}"),
-            F.min(F.length(t)).alias(f"lo{i}"),
-            F.max(F.length(t)).alias(f"hi{i}"),
-        ]
-    agg = df.agg(F.count(F.lit(1)).alias("rows"), *aggs)
-    rows = F.inline(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.col(f"n{i}").cast("bigint").alias("nulls"),
-                    F.col(f"d{i}").cast("bigint").alias("distinct_values"),
-                    F.col(f"lo{i}").cast("int").alias("min_length"),
-                    F.col(f"hi{i}").cast("int").alias("max_length"),
-                )
-                for i, c in enumerate(df.columns)
-            ]
+
+    def measured(c: str) -> DataFrame:
+        counts = df.groupBy(F.col(c).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        nulls = F.sum(F.when(F.col("value").isNull(), F.col("n")))
+        return counts.agg(
+            F.lit(table_name).alias("table_name"),
+            F.lit(c).alias("column_name"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce(nulls, F.lit(0)).cast("bigint").alias("nulls"),
+            F.count("value").alias("distinct_values"),
+            F.min(F.length("value")).cast("int").alias("min_length"),
+            F.max(F.length("value")).cast("int").alias("max_length"),
         )
-    )
-    out = agg.select(F.col("rows").cast("bigint").alias("rows"), rows)
-    return out.select(
-        F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls", "distinct_values", "min_length", "max_length"
-    )
+
+    return reduce(DataFrame.unionByName, [measured(c) for c in df.columns])
 
 
 def value_counts(df: DataFrame, table_name: str, col: str, keep: Column) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ledgerlint.jobs import quality
 from ledgerlint.jobs import reconciliation as rec
 from ledgerlint.plans.models import SubscriptionModels
 
@@ -63,3 +64,9 @@ def test_legacy_issue_table_is_one_aggregation(spark, small_dir):
     # so it runs as two aggregations over disjoint rows), the NULL-id user's rows and
     # the catalogue.
     assert _shuffles(plan) == 4
+
+
+def test_a_profile_counts_each_column_from_a_scan_of_its_own(spark, small_dir):
+    plan = _plan(quality.column_profile(spark, small_dir))
+    assert "Expand" not in plan  # would copy every row once for each column
+    assert "ReadSchema: struct<plan:string>" in plan
