@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from ledgerlint.jobs import quality
 from ledgerlint.jobs import reconciliation as rec
+from ledgerlint.plans import snapshots
 from ledgerlint.plans.models import SubscriptionModels
 
 
@@ -70,3 +71,12 @@ def test_a_profile_counts_each_column_from_a_scan_of_its_own(spark, small_dir):
     plan = _plan(quality.column_profile(spark, small_dir))
     assert "Expand" not in plan  # would copy every row once for each column
     assert "ReadSchema: struct<plan:string>" in plan
+
+
+def test_issue_history_takes_more_tasks_for_more_rows(spark, small_dir, monkeypatch):
+    m = SubscriptionModels(spark, small_dir)
+    monkeypatch.setattr(snapshots, "TASK_ROWS", 50)
+    tasks = -(-(m.raw_internal.count() + m.raw_billing.count()) // 50)
+    plan = _plan(snapshots.issue_history(m.raw_internal, m.raw_billing, m.plan_mapping, m.status_mapping, ["Missing in Billing"]))
+    by_user = [x for x in plan.splitlines() if "Exchange hashpartitioning(user_id" in x]
+    assert by_user and all(f", {tasks}), " in x for x in by_user)
