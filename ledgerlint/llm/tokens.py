@@ -9,15 +9,21 @@ New pieces are encoded many at a time, with a mark between them whose id shows w
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 
-# New words remembered before the older ones are dropped; those in use are kept.
-CACHED_WORDS = 600_000
+# Memory for new words with their ids before the older ones are dropped; those in use are kept.
+CACHED_BYTES = 48 << 20
+
+# What Python needs for a remembered word besides its characters and ids.
+WORD_BYTES = 140
 
 # Stands between pieces that are encoded together, and how many that are.
 MARK, TOGETHER = "|", 32
 
+_PLAIN = re.compile(rf"[^\s{MARK}]+")
+
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids. Strings that look like special
@@ -32,6 +38,7 @@ class TextEncoder:
         self.inner: dict[str, bytes | None] = {}
         self.first: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
+        self.held = 0
         alone, marked = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("a", f"a {MARK}"))
         self.mark = marked[-1] if marked[:-1] == alone else None
 
@@ -39,35 +46,38 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
-    def _encoded_together(self, pieces: list[str]) -> list[bytes]:
-        """The ids of pieces that begin with white space and don't hold the mark."""
+    def _encoded_together(self, pieces: list[str], lead: str = "") -> list[bytes]:
+        """The ids of pieces that begin with white space, each after ``lead``, and don't hold the mark."""
+        between, end = f" {MARK}{lead}", f" {MARK}"
         groups = [pieces[i : i + TOGETHER] for i in range(0, len(pieces), TOGETHER)]
-        out = []
-        for group, ids in zip(groups, self._encoded(["".join(f"{p} {MARK}" for p in g) for g in groups]), strict=True):
-            ends = (np.flatnonzero(np.frombuffer(ids, dtype="<u4") == self.mark) * 4).tolist()
-            out += [ids[start:end] for start, end in zip([0, *(e + 4 for e in ends)], ends)]
-        return out
+        ids = b"".join(self._encoded([lead + between.join(group) + end for group in groups]))
+        ends = (np.flatnonzero(np.frombuffer(ids, dtype="<u4") == self.mark) * 4).tolist()
+        return [ids[start:end] for start, end in zip([0, *(e + 4 for e in ends)], ends)]
 
     def _learn(self, table: dict[str, bytes | None], words: set[str], lead: str) -> None:
-        older = self.older if lead else {}
+        new = words.difference(table)  # costs as much as the new text, however many words are known
+        used = new.intersection(self.older) if lead else set()
+        new -= used
+        found = {word: self.older[word] for word in used}
+        plain = list(filter(_PLAIN.fullmatch, new)) if lead and self.mark is not None else []
+        found.update(zip(plain, self._encoded_together(plain, lead), strict=True))
         together, alone = [], []
-        for word in words.difference(table):  # costs as much as the new text, however many words are known
-            if word in older:
-                table[word] = older[word]
-                continue
+        for word in new.difference(plain):
             breaks = word[:1] == "\n"
             body = word[1:] if breaks else word
             if body != body.strip() or (lead and not body):
-                table[word] = None
+                found[word] = None
             else:
                 fits = self.mark is not None and (breaks or lead) and MARK not in body
                 (together if fits else alone).append((word, word if breaks else lead + word))
         for some, encoded in ((together, self._encoded_together), (alone, self._encoded)):
-            table.update(zip((word for word, _ in some), encoded([piece for _, piece in some]), strict=True))
+            found.update(zip((word for word, _ in some), encoded([piece for _, piece in some]), strict=True))
+        table.update(found)
+        self.held += WORD_BYTES * len(found) + sum(map(len, found)) + sum(map(len, filter(None, found.values())))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.inner) + len(self.first) > CACHED_WORDS:
-            self.older, self.inner, self.first = self.inner, {}, {}
+        if self.held > CACHED_BYTES:
+            self.older, self.inner, self.first, self.held = self.inner, {}, {}, 0
         cut = [t.replace("\n", " \n").split(" ") for t in texts]
         self._learn(self.first, {p[0] for p in cut}, "")
         self._learn(self.inner, set().union(*(p[1:] for p in cut)), " ")
