@@ -40,7 +40,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for some in slices(batch):
-                ids = [x + end for x in encoder(tokenizer).encode(some["text"].fill_null("").to_pylist())]
+                ids = [x + end for x in encoder(tokenizer).encode(some["text"].fill_null(""))]
                 out = simple8b.encode(np.frombuffer(b"".join(ids), dtype="<u4"))
                 yield pa.RecordBatch.from_pydict(
                     {
