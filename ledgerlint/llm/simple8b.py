@@ -19,6 +19,9 @@ PACKINGS = [(60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8)
 _COUNTS = np.array([1] + [n for n, _ in PACKINGS] + [0], dtype=np.int64)
 _LIMITS = np.array([1 << bits for _, bits in PACKINGS], dtype=np.uint64)
 
+# The first packing wide enough for each value below 65,536, as most token ids are.
+_CLASSES = np.searchsorted(_LIMITS, np.arange(1 << 16, dtype=np.uint64), side="right").astype(np.int8)
+
 
 class Packed(NamedTuple):
     words: np.ndarray
@@ -27,10 +30,20 @@ class Packed(NamedTuple):
     n: int
 
 
-def _run_ends(places: np.ndarray) -> np.ndarray:
-    """For each of some ascending places, the first later one that is not among them."""
-    last = np.append(np.flatnonzero(np.diff(places) > 1), len(places) - 1)
-    return np.repeat(places[last] + 1, np.diff(np.append(-1, last)))
+def _selectors(classes: np.ndarray) -> np.ndarray:
+    """For each place the fullest packing that fits the values from there to the end of its block."""
+    n, most = len(classes), max(count for count, _ in PACKINGS)
+    blocks = -(-n // BLOCK)
+    largest = np.zeros((blocks, BLOCK + most), dtype=np.int8)  # beyond a block's end, anything fits
+    largest[:, :BLOCK] = np.pad(classes, (0, blocks * BLOCK - n)).reshape(blocks, BLOCK)
+    selector, width = np.zeros((blocks, BLOCK), dtype=np.int8), 1
+    for k in range(len(PACKINGS) - 1, -1, -1):
+        while width < PACKINGS[k][0]:  # the largest class among the next ``width`` values
+            step = min(width, PACKINGS[k][0] - width)
+            largest = np.maximum(largest[:, :-step], largest[:, step:])
+            width += step
+        np.copyto(selector, k + 1, where=largest[:, :BLOCK] <= k)
+    return selector.ravel()[:n]
 
 
 def encode(values: np.ndarray) -> Packed:
@@ -38,17 +51,11 @@ def encode(values: np.ndarray) -> Packed:
     n = len(values)
     if not n:
         return Packed(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int32), 0)
-    classes = np.searchsorted(_LIMITS, values, side="right").astype(np.int8)
+    few = int(values.max()) < len(_CLASSES)
+    classes = _CLASSES[values] if few else np.searchsorted(_LIMITS, values, side="right").astype(np.int8)
     place = np.arange(n, dtype=np.int32)
     stop = np.minimum((place // BLOCK + 1) * BLOCK, n).astype(np.int32)
-    selector = np.zeros(n, dtype=np.int8)
-    small = place
-    for k in range(len(PACKINGS) - 1, -1, -1):  # the fullest packing that fits wins
-        small = small[classes[small] <= k]
-        if not len(small):
-            break
-        fits = _run_ends(small) >= np.minimum(small + PACKINGS[k][0], stop[small])
-        selector[small[fits]] = k + 1
+    selector = _selectors(classes)
     after = np.minimum(place + _COUNTS[selector], stop)
     at, found = np.arange(0, n, BLOCK), []
     ends = stop[at]
@@ -62,12 +69,14 @@ def encode(values: np.ndarray) -> Packed:
     words = chosen.astype(np.uint64) << np.uint64(60)
     escaped = np.flatnonzero(chosen == 0)
     words[escaped] |= np.arange(len(escaped), dtype=np.uint64)
+    padded = np.append(values, np.zeros(PACKINGS[0][0], np.uint64))
     for k, (count, bits) in enumerate(PACKINGS):
         own = np.flatnonzero(chosen == k + 1)
+        first, packed = starts[own], np.zeros(len(own), np.uint64)
+        inside = stop[first] - first
         for j in range(count if len(own) else 0):
-            at = starts[own] + j
-            inside = at < stop[starts[own]]
-            words[own[inside]] |= values[at[inside]] << np.uint64(j * bits)
+            packed |= (padded[first + j] * (inside > j)) << np.uint64(j * bits)
+        words[own] |= packed
     return Packed(words, values[starts[escaped]], np.searchsorted(starts, np.arange(0, n, BLOCK)).astype(np.int32), n)
 
 
