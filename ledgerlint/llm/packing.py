@@ -46,7 +46,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for some in slices(batch):
-                texts = some["text"].fill_null("").to_pylist()
+                texts = some["text"].fill_null("")
                 out = []
                 for doc, ids in zip(some["doc_id"].to_pylist(), encoder(tokenizer).encode(texts), strict=True):
                     ids += end
